@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 # Characters U+0000 .. U+0020, the set that Java's String.trim removes.
 CONTROL_CHARS = "".join(chr(c) for c in range(0x21))
 
-_EMPTY_STRING_ARRAY = F.array().cast("array<string>")
-
 
 def strip_controls(col: Column | str) -> Column:
     """Remove characters U+0000-U+0020 from both ends, like Java's trim."""
@@ -45,7 +43,7 @@ def java_split(col: Column | str, delimiter: str, *, regex: bool = False) -> Col
         stripped = F.rtrim(c, F.lit(delimiter))
     return (
         F.when(c == "", F.array(F.lit("")))
-        .when(stripped == "", _EMPTY_STRING_ARRAY)
+        .when(stripped == "", F.array().cast("array<string>"))
         .otherwise(F.split(stripped, pattern, -1))
     )
 

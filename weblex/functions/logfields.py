@@ -21,7 +21,11 @@ from weblex.functions.javastr import java_split
 # Month abbreviations as written in log timestamps, January first.
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
-_MONTH_ARRAY = F.array(*[F.lit(m) for m in MONTHS])
+
+
+def _month_array() -> Column:
+    return F.array(*[F.lit(m) for m in MONTHS])
+
 _HOURS = [f"{h:02d}" for h in range(24)]
 
 
@@ -56,7 +60,7 @@ def month_of_year(fields: Column) -> Column:
     Null when the line has under four fields, field 4 has under two
     '/'-parts, or part 2 is not exactly a month abbreviation.
     """
-    pos = F.array_position(_MONTH_ARRAY, F.get(date_parts(fields), 1))
+    pos = F.array_position(_month_array(), F.get(date_parts(fields), 1))
     return F.when(pos > 0, pos.cast("int"))
 
 

@@ -167,3 +167,13 @@ def approx_top_clients(spark: SparkSession, tables_dir: str, share: float = 0.01
 
 def approx_client_activity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_client_activity_quantiles(_log(spark, tables_dir, "line_id"))
+
+
+def client_traffic_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    from weblex.operators.clients import client_traffic_clusters as clusters
+    return clusters(_log(spark, tables_dir), k)
+
+
+def crawler_client_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from weblex.operators.clients import crawler_client_classifier as classify
+    return classify(_log(spark, tables_dir))
