@@ -130,16 +130,13 @@ def test_status_field_is_the_corrected_rule(spark):
 
 
 def test_request_instant_and_local_date(spark):
-    from pyspark.sql import functions as F
-
-    from weblex.functions import local_date, log_fields, request_instant
+    from weblex.functions import local_date, request_instant
 
     lines = ['h - - [31/Dec/2022:22:51:39 -0700] "GET /"', 'h - - [29/Feb/2023:00:00:00 +0000] x',
              'h - - [01/jan/2023:00:00:00 +0000] x', 'h - - [01/Jan/2023:24:00:00 +0000] x',
              'h - - [29/Feb/2024:23:00:00 +0930] x']
     df = spark.createDataFrame([(l,) for l in lines], "line string")
-    f = log_fields(F.col("line"))
-    got = df.select(request_instant(f).alias("t"), local_date(f).alias("d")).collect()
+    got = df.select(request_instant("line").alias("t"), local_date("line").alias("d")).collect()
     assert [r.t for r in got] == [dt.datetime(2023, 1, 1, 5, 51, 39), None, None, None,
                                   dt.datetime(2024, 2, 29, 13, 30)]
     assert [r.d for r in got] == [dt.date(2022, 12, 31), None, None, dt.date(2023, 1, 1),
@@ -169,3 +166,26 @@ def test_file_quality_and_lateness(spark):
     assert (q.rows, q.distinct_lines, q.null_lines, q.short_lines) == (5, 4, 1, 1)
     late = logs.late_arrival_summary(df).first()
     assert (late.timed, late.late_hour, late.late_day, late.max_late_s) == (2, 1, 1, 2 * 86400)
+
+
+def test_flat_fields_agree_with_java_split(spark):
+    """Counting delimiters and split_part give the same fields as a Java split."""
+    from pyspark.sql import functions as F
+
+    from weblex.functions import field, field_count, java_split, part, part_count
+
+    samples = ["", " ", "   ", "a", "a b", " a  b ", "a b  ", "-x", "a//b/", "//", "/a", None]
+    df = spark.createDataFrame([(s,) for s in samples], "s string")
+    for delim in (" ", "/"):
+        arr = java_split(F.col("s"), delim)
+        rows = df.select(
+            F.size(arr).alias("n"), part_count(F.col("s"), delim).alias("m"),
+            *[F.get(arr, k - 1).alias(f"a{k}") for k in (1, 2, 3)],
+            *[part(F.col("s"), delim, k).alias(f"b{k}") for k in (1, 2, 3)],
+        ).collect()
+        for r in rows:
+            assert r.n == r.m
+            assert (r.a1, r.a2, r.a3) == (r.b1, r.b2, r.b3)
+    got = df.select(field_count("s").alias("n"), field("s", 2).alias("f2")).collect()
+    assert [(r.n, r.f2) for r in got][:6] == [(1, None), (0, None), (0, None), (1, None),
+                                              (2, "b"), (4, "a")]

@@ -9,11 +9,17 @@ from weblex.functions.javastr import (
 from weblex.functions.logfields import (
     MONTHS,
     date_parts_count,
+    field,
+    field_count,
     hour_of_day,
     image_category,
     log_fields,
     local_date,
     month_of_year,
+    part,
+    part_count,
+    raw_field,
+    raw_part,
     request_instant,
     request_target,
     status_field,
@@ -27,6 +33,8 @@ __all__ = [
     "CONTROL_CHARS",
     "MONTHS",
     "date_parts_count",
+    "field",
+    "field_count",
     "TOKEN_PATTERN",
     "hour_of_day",
     "image_category",
@@ -35,6 +43,10 @@ __all__ = [
     "local_date",
     "log_fields",
     "month_of_year",
+    "part",
+    "part_count",
+    "raw_field",
+    "raw_part",
     "request_instant",
     "request_target",
     "status_field",

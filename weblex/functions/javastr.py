@@ -41,11 +41,9 @@ def java_split(col: Column | str, delimiter: str, *, regex: bool = False) -> Col
             raise ValueError("a literal delimiter must be one character")
         pattern = _escape(delimiter)
         stripped = F.rtrim(c, F.lit(delimiter))
-    return (
-        F.when(c == "", F.array(F.lit("")))
-        .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, pattern, -1))
-    )
+    only_delimiters = (stripped == "") & (c != "")
+    return F.when(only_delimiters, F.array().cast("array<string>")).otherwise(
+        F.split(stripped, pattern, -1))
 
 
 def is_dotted_quad(col: Column | str) -> Column:

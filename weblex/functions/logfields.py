@@ -5,8 +5,10 @@ A line such as::
     10.0.0.1 - - [15/Jul/2009:14:58:59 -0700] "GET /index.html HTTP/1.1" 200 512
 
 is split at every single space (Java rules, see ``javastr``).  Fields are
-numbered from 1 in the docs and read with ``get`` (0-based, null when out of
-range), so a short line never raises.  Times are text slices: the month name
+numbered from 1 and read one at a time with ``split_part`` after counting
+delimiters, so a short line gives null instead of raising, and each value
+is a small flat expression: filters that Catalyst pushes below a
+projection repeat only that small expression, never a whole split.  Times are text slices: the month name
 must be exactly ``Jan`` ... ``Dec`` and the hour ``00`` ... ``23``; day, year
 and zone are ignored unless a function says otherwise.
 """
@@ -30,7 +32,7 @@ _HOURS = [f"{h:02d}" for h in range(24)]
 
 
 def log_fields(line: Column | str) -> Column:
-    """The line split at every single space, Java rules."""
+    """The line split at every single space, Java rules (an array)."""
     return java_split(line, " ")
 
 
@@ -39,40 +41,81 @@ def word_pieces(line: Column | str) -> Column:
     return java_split(line, r"\W+", regex=True)
 
 
-def date_parts(fields: Column) -> Column:
-    """Field 4 (the bracketed time) split at '/', Java rules."""
-    return java_split(F.get(fields, 3), "/")
+def part_count(text: Column, delimiter: str) -> Column:
+    """How many parts Java's split gives for a one-character literal delimiter.
+
+    Trailing delimiters are dropped first; '' has one (empty) part and a
+    string made only of delimiters has none.  Plain arithmetic on
+    delimiter counts (no CASE), so Spark can share it between uses.
+    """
+    stripped = F.rtrim(text, F.lit(delimiter))
+    inner = F.length(stripped) - F.length(F.replace(stripped, F.lit(delimiter), F.lit("")))
+    only_delimiters = ((stripped == "") & (text != "")).cast("int")
+    return inner + 1 - only_delimiters
+
+
+def raw_part(text: Column, delimiter: str, k: int) -> Column:
+    """Part ``k`` (1-based) of the Java split, or '' when there are fewer parts."""
+    return F.split_part(F.rtrim(text, F.lit(delimiter)), F.lit(delimiter), F.lit(k))
+
+
+def part(text: Column, delimiter: str, k: int) -> Column:
+    """Part ``k`` (1-based) of the Java split, or null when there are fewer parts."""
+    return F.when(part_count(text, delimiter) >= k, raw_part(text, delimiter, k))
+
+
+def _line(line: Column | str) -> Column:
+    return F.col(line) if isinstance(line, str) else line
 
 
-def date_parts_count(fields: Column) -> Column:
-    """Number of '/'-parts of field 4 (null without a field 4)."""
-    return F.size(date_parts(fields))
+def field_count(line: Column | str) -> Column:
+    """Number of space-separated fields (Java rules); null for a null line."""
+    return part_count(_line(line), " ")
 
 
-def third_date_part(fields: Column) -> Column:
-    """The third '/'-part of field 4 (date-time and hour), or null."""
-    return F.get(date_parts(fields), 2)
+def field(line: Column | str, k: int) -> Column:
+    """Field ``k`` (1-based) of the line, or null when the line has fewer fields."""
+    return part(_line(line), " ", k)
 
 
-def month_of_year(fields: Column) -> Column:
+def raw_field(line: Column | str, k: int) -> Column:
+    """Field ``k`` (1-based), or '' when the line has fewer fields."""
+    return raw_part(_line(line), " ", k)
+
+
+def date_parts_count(line: Column | str) -> Column:
+    """Number of '/'-parts of field 4 (meaningful for lines with four fields)."""
+    return part_count(raw_field(line, 4), "/")
+
+
+def third_date_part(line: Column | str) -> Column:
+    """The third '/'-part of field 4 (date-time and hour), '' when absent."""
+    return raw_part(raw_field(line, 4), "/", 3)
+
+
+def month_of_year(line: Column | str) -> Column:
     """Month 1-12 from part 2 of field 4, or null.
 
     Null when the line has under four fields, field 4 has under two
-    '/'-parts, or part 2 is not exactly a month abbreviation.
+    '/'-parts, or part 2 is not exactly a month abbreviation (a missing
+    part reads as '', which is no month).
     """
-    pos = F.array_position(_month_array(), F.get(date_parts(fields), 1))
+    pos = F.array_position(_month_array(), raw_part(raw_field(line, 4), "/", 2))
     return F.when(pos > 0, pos.cast("int"))
 
 
-def hour_text(fields: Column) -> Column:
-    """Characters 6-7 of the third '/'-part of field 4 (null when absent)."""
-    third = third_date_part(fields)
-    return F.when(F.length(third) >= 7, F.substring(third, 6, 2))
+def hour_text(line: Column | str) -> Column:
+    """Characters 6-7 of the third '/'-part of field 4.
+
+    A third part under seven characters yields under two characters here,
+    which is never an hour.
+    """
+    return F.substring(third_date_part(line), 6, 2)
 
 
-def hour_of_day(fields: Column) -> Column:
+def hour_of_day(line: Column | str) -> Column:
     """Hour 0-23 when the hour text is '00' ... '23', else null."""
-    h = hour_text(fields)
+    h = hour_text(line)
     return F.when(h.isin(*_HOURS), h.cast("int"))
 
 
@@ -91,15 +134,15 @@ def status_field(line: Column | str) -> Column:
     The text after the second '"' must be a single space, exactly three
     ASCII digits, then a space or the end of the line.
     """
-    c = F.col(line) if isinstance(line, str) else line
-    code = F.regexp_extract(c, r'\A[^"]*"[^"]*" ([0-9]{3})(?: |\z)', 1)
+    code = F.regexp_extract(_line(line), r'\A[^"]*"[^"]*" ([0-9]{3})(?: |\z)', 1)
     return F.when(code != "", code)
 
 
 def request_target(line: Column | str) -> Column:
     """Second space-separated element of the first quoted part, or null."""
-    quoted = F.get(java_split(line, '"'), 1)
-    return F.get(java_split(quoted, " "), 1)
+    quoted = raw_part(_line(line), '"', 2)
+    present = (part_count(_line(line), '"') >= 2) & (part_count(quoted, " ") >= 2)
+    return F.when(present, raw_part(quoted, " ", 2))
 
 
 def image_category(line: Column | str) -> Column:
@@ -126,21 +169,21 @@ def _exact_month(f4: Column) -> Column:
     return F.substring(f4, 5, 3).isin(*MONTHS)
 
 
-def local_date(fields: Column) -> Column:
+def local_date(line: Column | str) -> Column:
     """Local calendar date from a field 4 that begins '[dd/Mon/yyyy:', or null."""
-    f4 = F.get(fields, 3)
+    f4 = raw_field(line, 4)
     ok = f4.rlike(_DAY) & _exact_month(f4)
     return F.when(ok, F.try_to_date(F.substring(f4, 2, 11), "dd/MMM/yyyy"))
 
 
-def request_instant(fields: Column) -> Column:
+def request_instant(line: Column | str) -> Column:
     """UTC instant of fields 4-5 '[dd/Mon/yyyy:HH:MM:SS' '+hhmm]', or null.
 
     The local time must be a real calendar time with the month written
     exactly and the hour 00-23; the instant is the local time minus the
     zone offset.
     """
-    f4, f5 = F.get(fields, 3), F.get(fields, 4)
+    f4, f5 = raw_field(line, 4), raw_field(line, 5)
     ok = f4.rlike(_STAMP) & _exact_month(f4) & f5.rlike(_ZONE)
     stamp = F.concat(F.substring(f4, 2, 20), F.substring(f5, 1, 5))
     return F.when(ok, F.try_to_timestamp(stamp, F.lit("dd/MMM/yyyy:HH:mm:ssZ")))

@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from weblex.functions import (
     date_parts_count,
+    field_count,
     hour_of_day,
     image_category,
     is_dotted_quad,
     local_date,
-    log_fields,
     month_of_year,
+    raw_field,
     request_instant,
     status_field,
     status_token,
@@ -48,13 +49,9 @@ def ipv4_requests(df: DataFrame) -> DataFrame:
     Adds ``ip``.  Only the shape is checked: ``999.1.1.1`` passes, host
     names and IPv6 addresses do not.
     """
-    fields = log_fields(strip_controls(F.col(LINE)))
-    return (
-        df.withColumn("_f", fields)
-        .filter((F.size("_f") > 3) & is_dotted_quad(F.get(F.col("_f"), 0)))
-        .withColumn("ip", F.get(F.col("_f"), 0))
-        .drop("_f")
-    )
+    trimmed = strip_controls(F.col(LINE))
+    first = raw_field(trimmed, 1)
+    return df.filter((field_count(trimmed) > 3) & is_dotted_quad(first)).withColumn("ip", first)
 
 
 def ip_count(df: DataFrame) -> DataFrame:
@@ -78,7 +75,7 @@ def status_token_histogram(df: DataFrame) -> DataFrame:
 
 def status_count(df: DataFrame, code: str = "200") -> DataFrame:
     """Lines whose status token equals ``code``; one row, or none when zero."""
-    s = df.select(status_token(F.col(LINE)).alias("status")).filter(F.col("status") == F.lit(code))
+    s = df.filter(status_token(F.col(LINE)) == F.lit(code)).select(F.lit(code).alias("status"))
     return _count(s, "status")
 
 
@@ -114,8 +111,7 @@ def image_request_count(df: DataFrame) -> DataFrame:
 
 def image_requests_by_month(df: DataFrame) -> DataFrame:
     """Image categories per month of year: ``month, category, cnt``."""
-    f = log_fields(F.col(LINE))
-    s = df.select(month_of_year(f).alias("month"), image_category(F.col(LINE)).alias("category"))
+    s = df.select(month_of_year(LINE).alias("month"), image_category(LINE).alias("category"))
     return _count(s.filter(F.col("month").isNotNull() & F.col("category").isNotNull()),
                   "month", "category")
 
@@ -125,16 +121,11 @@ def image_requests_by_month(df: DataFrame) -> DataFrame:
 
 def request_time_buckets(df: DataFrame) -> DataFrame:
     """``line_id, ip, month, hour`` for every row with at least four fields."""
-    f = log_fields(F.col(LINE))
-    return (
-        df.withColumn("_f", f)
-        .filter(F.size("_f") >= 4)
-        .select(
-            "line_id",
-            F.get(F.col("_f"), 0).alias("ip"),
-            month_of_year(F.col("_f")).alias("month"),
-            hour_of_day(F.col("_f")).alias("hour"),
-        )
+    return df.filter(field_count(LINE) >= 4).select(
+        "line_id",
+        raw_field(LINE, 1).alias("ip"),
+        month_of_year(LINE).alias("month"),
+        hour_of_day(LINE).alias("hour"),
     )
 
 
@@ -176,15 +167,14 @@ def distinct_clients_per_month(df: DataFrame) -> DataFrame:
 
 def status_by_month(df: DataFrame) -> DataFrame:
     """HTTP status per month of year: ``month, status, cnt``."""
-    f = log_fields(F.col(LINE))
-    s = df.select(month_of_year(f).alias("month"), status_field(F.col(LINE)).alias("status"))
+    s = df.select(month_of_year(LINE).alias("month"), status_field(LINE).alias("status"))
     return _count(s.filter(F.col("month").isNotNull() & F.col("status").isNotNull()),
                   "month", "status")
 
 
 def requests_per_day(df: DataFrame) -> DataFrame:
     """Requests per local calendar date written in the line: ``day, cnt``."""
-    s = df.select(local_date(log_fields(F.col(LINE))).alias("day"))
+    s = df.select(local_date(LINE).alias("day"))
     return _count(s.filter(F.col("day").isNotNull()), "day")
 
 
@@ -203,17 +193,13 @@ def parse_access_log(df: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataF
     :func:`rejected_lines`).  A leading or doubled space shifts the later
     fields; that is kept, as are '' values.
     """
-    return (
-        df.withColumn("_f", log_fields(F.col(LINE)))
-        .filter(F.size("_f") >= 7)
-        .select(
-            *keep,
-            F.get(F.col("_f"), 0).alias("ip"),
-            _cut(F.get(F.col("_f"), 3)).alias("reqTime"),
-            _cut(F.get(F.col("_f"), 5)).alias("reqMethod"),
-            F.get(F.col("_f"), 6).alias("reqURI"),
-            month_of_year(F.col("_f")).alias("month"),
-        )
+    return df.filter(field_count(LINE) >= 7).select(
+        *keep,
+        raw_field(LINE, 1).alias("ip"),
+        _cut(raw_field(LINE, 4)).alias("reqTime"),
+        _cut(raw_field(LINE, 6)).alias("reqMethod"),
+        raw_field(LINE, 7).alias("reqURI"),
+        month_of_year(LINE).alias("month"),
     )
 
 
@@ -239,10 +225,9 @@ LOG_JOBS = ("status", "month", "hour", "parse")
 
 def _reject_reasons(line: Column) -> dict[str, Column]:
     """Per job, a reason text when the job cannot use the line, else null."""
-    f = log_fields(line)
-    n = F.size(f)
-    parts = date_parts_count(f)
-    third = third_date_part(f)
+    n = field_count(line)
+    parts = date_parts_count(line)
+    third = third_date_part(line)
     few = (n >= 1) & (n <= 3)
     null = line.isNull()
     return {
@@ -299,7 +284,7 @@ def dedup_replayed_lines(df: DataFrame) -> DataFrame:
 
 def log_file_quality_summary(df: DataFrame) -> DataFrame:
     """Per file: rows, distinct line ids, null and short lines, arrival range."""
-    n = F.size(log_fields(F.col(LINE)))
+    n = field_count(LINE)
     return df.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("line_id").alias("distinct_lines"),
@@ -312,13 +297,10 @@ def log_file_quality_summary(df: DataFrame) -> DataFrame:
 
 def timed_requests(df: DataFrame) -> DataFrame:
     """Rows with a request instant (UTC), adding ``ip`` and ``instant``."""
-    f = log_fields(F.col(LINE))
     return (
-        df.withColumn("_f", f)
-        .withColumn("instant", request_instant(F.col("_f")))
+        df.withColumn("instant", request_instant(LINE))
         .filter(F.col("instant").isNotNull())
-        .withColumn("ip", F.get(F.col("_f"), 0))
-        .drop("_f")
+        .withColumn("ip", raw_field(LINE, 1))
     )
 
 

@@ -8,6 +8,12 @@
                   collection, loaded_at, doc.
 
 Only the requested columns are read (Parquet column pruning).
+
+A scan of a large table yields one task per file split, which keeps every
+core busy.  A small table stored as one Parquet row group yields a single
+task, which would run all row-level parsing on one core; such a scan, with
+fewer tasks than the session has cores, is spread round-robin first.  On a
+large input this never triggers, so no shuffle is added there.
 """
 
 from __future__ import annotations
@@ -29,11 +35,26 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(
-    spark: SparkSession, tables_dir: str, name: str, columns: Sequence[str] | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    name: str,
+    columns: Sequence[str] | None = None,
+    *,
+    spread: bool = True,
 ) -> DataFrame:
     """Read table ``name`` from ``tables_dir``, keeping only ``columns``."""
     df = spark.read.parquet(table_path(tables_dir, name))
-    return df.select(*columns) if columns else df
+    if columns:
+        df = df.select(*columns)
+    return spread_small_scan(df) if spread else df
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when its scan yields fewer tasks than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def table_schema(spark: SparkSession, tables_dir: str, name: str):

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblex.functions import log_fields
+from weblex.functions import field_count
 from weblex.operators import documents as docs
 from weblex.operators import logs
 from weblex.session import fresh_path
@@ -130,8 +130,7 @@ def streaming_dedup_replays(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def _quarantine_rows(stream: DataFrame) -> DataFrame:
-    n = F.size(log_fields(F.col("line")))
-    bad = F.col("line").isNull() | (n < 7)
+    bad = F.col("line").isNull() | (field_count("line") < 7)
     return stream.filter(bad).select("line_id", "file_name", "line_no", "line")
 
 
