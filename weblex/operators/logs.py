@@ -73,9 +73,17 @@ def status_token_histogram(df: DataFrame) -> DataFrame:
     return _count(s, "status")
 
 
-def status_count(df: DataFrame, code: str = "200") -> DataFrame:
-    """Lines whose status token equals ``code``; one row, or none when zero."""
-    s = df.filter(status_token(F.col(LINE)) == F.lit(code)).select(F.lit(code).alias("status"))
+def status_count(df: DataFrame, code: str = "200", mode: str = "token") -> DataFrame:
+    """Lines whose status equals ``code``; one row, or none when zero.
+
+    ``mode='token'`` reads the status as the second-to-last word piece (the
+    classic rule); ``mode='field'`` reads the three digits after the quoted
+    request.
+    """
+    if mode not in ("token", "field"):
+        raise ValueError("mode must be 'token' or 'field'")
+    status = status_token(F.col(LINE)) if mode == "token" else status_field(F.col(LINE))
+    s = df.filter(status == F.lit(code)).select(F.lit(code).alias("status"))
     return _count(s, "status")
 
 
@@ -129,6 +137,15 @@ def request_time_buckets(df: DataFrame) -> DataFrame:
     )
 
 
+def bucket_requests(df: DataFrame, by: str) -> DataFrame:
+    """Requests tagged with ``by`` ('month' or 'hour') as ``ip, <by>``; invalid values drop."""
+    if by not in ("month", "hour"):
+        raise ValueError("by must be 'month' or 'hour'")
+    b = request_time_buckets(df.withColumn("line_id", F.lit(None).cast("bigint"))
+                             if "line_id" not in df.columns else df)
+    return b.filter(F.col(by).isNotNull()).select("ip", by)
+
+
 def ip_count_by_month(df: DataFrame) -> DataFrame:
     """Requests per (month of year, client as text): ``month, ip, cnt``."""
     b = request_time_buckets(df).filter(F.col("month").isNotNull())
@@ -243,8 +260,9 @@ def _reject_reasons(line: Column) -> dict[str, Column]:
     }
 
 
-def rejected_lines(df: DataFrame, jobs: Sequence[str] = LOG_JOBS) -> DataFrame:
-    """Rows each log job rejects: ``line_id, job, line, reason``.
+def rejected_lines(df: DataFrame, jobs: Sequence[str] = LOG_JOBS,
+                   keep: Sequence[str] = ("line_id",)) -> DataFrame:
+    """Rows each log job rejects: ``*keep, job, line, reason``.
 
     One scan: the reasons of all requested jobs are built per row as an
     array and exploded, so no job adds a pass over the data.
@@ -257,8 +275,9 @@ def rejected_lines(df: DataFrame, jobs: Sequence[str] = LOG_JOBS) -> DataFrame:
         *[F.struct(F.lit(j).alias("job"), reasons[j].alias("reason")) for j in jobs]
     )
     return (
-        df.select("line_id", LINE, F.explode(F.filter(entries, lambda e: e["reason"].isNotNull())).alias("_r"))
-        .select("line_id", F.col("_r.job").alias("job"), LINE, F.col("_r.reason").alias("reason"))
+        df.select(*keep, LINE,
+                  F.explode(F.filter(entries, lambda e: e["reason"].isNotNull())).alias("_r"))
+        .select(*keep, F.col("_r.job").alias("job"), LINE, F.col("_r.reason").alias("reason"))
     )
 
 

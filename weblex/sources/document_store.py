@@ -153,3 +153,23 @@ def batched_by_collection(rows, fields: Sequence[str], batch_size: int,
     for name, buf in buffers.items():
         if buf:
             yield name, buf
+
+
+def load_requests(records: DataFrame, store, collection: str = "ACCESS_LOG", *,
+                  batch_size: int = DEFAULT_BATCH_SIZE):
+    """Append one document per request record to ``collection``, creating it if absent."""
+    store.create_collections([collection])
+    return store.append(records.withColumn("collection", F.lit(collection)),
+                        batch_size=batch_size)
+
+
+def load_requests_by_month(records: DataFrame, store, *, batch_size: int = DEFAULT_BATCH_SIZE):
+    """Route records with a ``month`` (1-12) to ``LOG_01`` ... ``LOG_12``.
+
+    All twelve collections are created first, empty ones included; records
+    without a month are dropped.
+    """
+    store.create_collections([f"LOG_{m:02d}" for m in range(1, 13)])
+    routed = records.filter(F.col("month").between(1, 12)).withColumn(
+        "collection", F.format_string("LOG_%02d", F.col("month")))
+    return store.append(routed, batch_size=batch_size)

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weblex.operators.text import normalize_vocabulary
+
 TEXT_INPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.input.TextInputFormat"
 LONG_WRITABLE = "org.apache.hadoop.io.LongWritable"
 TEXT = "org.apache.hadoop.io.Text"
@@ -26,3 +28,12 @@ def read_lines_with_offsets(spark: SparkSession, path: str) -> DataFrame:
     """
     rdd = spark.sparkContext.newAPIHadoopFile(path, TEXT_INPUT_FORMAT, LONG_WRITABLE, TEXT)
     return spark.createDataFrame(rdd, "offset bigint, line string")
+
+
+def read_vocabulary(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Vocabulary list files as one clean set: ``word``.
+
+    Each whole line is an entry: control characters stripped at both ends,
+    lower-cased, blanks dropped, deduplicated across all files.
+    """
+    return normalize_vocabulary(read_lines(spark, paths), "line")
