@@ -23,6 +23,7 @@ from weblex.functions import (
     is_dotted_quad,
     local_date,
     month_of_year,
+    part,
     raw_field,
     request_instant,
     status_field,
@@ -235,6 +236,29 @@ def uri_count(df: DataFrame) -> DataFrame:
     return _count(parse_access_log(df, keep=()).select("reqURI"), "reqURI")
 
 
+def uri_path_prefix_count(df: DataFrame) -> DataFrame:
+    """Parsed requests per first URI path segment (``/images``, ``/api`` ...): ``prefix, cnt``.
+
+    The prefix is the URI up to the second '/', '?' or '#'; a URI not
+    starting with '/' (a shifted or odd line) has prefix ''.
+    """
+    uri = parse_access_log(df, keep=()).select("reqURI")
+    prefix = F.regexp_extract(F.col("reqURI"), r"\A/[^/?#]*", 0).alias("prefix")
+    return _count(uri.select(prefix), "prefix")
+
+
+def referer_domain_count(df: DataFrame) -> DataFrame:
+    """Requests per referring host of Combined Log Format lines: ``domain, cnt``.
+
+    The referer is the second quoted part of the line; its host is taken
+    from an absolute URL and lower-cased.  Lines without a referer URL
+    (``"-"``, empty, Common Log Format) give no row.
+    """
+    referer = part(F.col(LINE), '"', 4)
+    host = F.lower(F.regexp_extract(referer, r"\A[A-Za-z][A-Za-z0-9+.-]*://([^/:?#@]+)", 1))
+    return _count(df.select(host.alias("domain")).filter(F.col("domain") != ""), "domain")
+
+
 # ---------------------------------------------------------------- rejected lines
 
 LOG_JOBS = ("status", "month", "hour", "parse")

@@ -103,6 +103,14 @@ def uri_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.uri_count(_log(spark, tables_dir))
 
 
+def uri_path_prefix_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logs.uri_path_prefix_count(_log(spark, tables_dir))
+
+
+def referer_domain_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logs.referer_domain_count(_log(spark, tables_dir))
+
+
 def requests_by_month_and_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.requests_by_month_and_hour(_log(spark, tables_dir, "line_id"))
 
