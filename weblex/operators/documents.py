@@ -64,7 +64,8 @@ def decode_documents(dump: DataFrame, doc: str = "doc") -> DataFrame:
     ``valid`` is true only for a JSON object (not an array, scalar, null,
     truncated or trailing-garbage text); a missing member decodes to null.
     """
-    j = F.from_json(F.col(doc), _DECODE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+    options = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
+    j = F.from_json(F.col(doc), _DECODE_SCHEMA, options)
     valid = (
         j.isNotNull()
         & j["_corrupt"].isNull()
