@@ -8,9 +8,11 @@ import pytest
 
 from tests.conftest import data_dir, duck_rows, rows_of
 from weblex.plans import document_jobs, log_jobs, text_jobs
+from weblex.streaming import log_streams, word_streams
 
-SQL_DIR = Path(text_jobs.__file__).parent / "sql"
-JOB_MODULES = (text_jobs, log_jobs, document_jobs)
+SQL_FILES = sorted([*(Path(text_jobs.__file__).parent / "sql").glob("*.sql"),
+                    *(Path(log_streams.__file__).parent / "sql").glob("*.sql")])
+JOB_MODULES = (text_jobs, log_jobs, document_jobs, log_streams, word_streams)
 
 
 def job(name: str):
@@ -20,7 +22,7 @@ def job(name: str):
     raise LookupError(name)
 
 
-@pytest.mark.parametrize("sql_file", sorted(SQL_DIR.glob("*.sql")), ids=lambda p: p.stem)
+@pytest.mark.parametrize("sql_file", SQL_FILES, ids=lambda p: p.stem)
 def test_query_matches_sql(spark, duck, sql_file):
     df = job(sql_file.stem)(spark, data_dir("sf0.01"))
     got = rows_of(df)
