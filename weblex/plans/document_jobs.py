@@ -67,8 +67,8 @@ def export_collections_to_json(spark: SparkSession, tables_dir: str,
     """
     out = out_dir or fresh_path(spark, "collections_json")
     d = docs.all_collection_documents(_log(spark, tables_dir))
-    d.select("collection", docs.request_document().alias("value")).write.mode(
-        "errorifexists").partitionBy("collection").text(out)
+    d.select("collection", docs.request_document().alias("value")).hint(
+        "rebalance", "collection").write.mode("errorifexists").partitionBy("collection").text(out)
     return spark.read.text(out).select("collection", F.col("value").alias("doc"))
 
 

@@ -62,7 +62,12 @@ class JsonCollectionStore:
         """Append ``docs`` (a ``collection`` column plus fields); returns the run id."""
         run = run_id or new_run_id()
         (
+            # Rebalance by collection: each task then writes few collections,
+            # a busy collection is split by adaptive execution, and files
+            # stay near the batch size instead of one small file per task
+            # and collection.
             docs.select("collection", *self.fields)
+            .hint("rebalance", "collection")
             .withColumn("load", F.lit(run))
             .write.mode("append")
             .option("maxRecordsPerFile", batch_size)
