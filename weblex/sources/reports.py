@@ -68,5 +68,5 @@ def read_counts(spark: SparkSession, path: str, key: str, value: str = "cnt") ->
     return raw.select(
         *cols,
         F.regexp_extract("value", pattern, 1).alias(key),
-        F.regexp_extract("value", pattern, 2).cast("bigint").alias(value),
+        F.regexp_extract("value", pattern, 2).try_cast("bigint").alias(value),
     )
