@@ -129,3 +129,28 @@ def test_incremental_word_count_ignores_resubmitted_lines(spark, scratch):
     table.merge(corpus)
     table.merge(b)
     assert rows_of(table.counts()) == rows_of(text.word_count(corpus))
+
+
+def test_hourly_windows_emitted_once_final_in_arrival_order(spark, scratch):
+    """Fed in received_at order, closed windows are written once and are exact."""
+    log = read_table(spark, data_dir("sf0.001"), "access_log")
+    src = os.path.join(scratch, "ordered")
+    ordered = log.withColumn("_day", F.date_trunc("week", "received_at"))
+    ordered.repartition("_day").sortWithinPartitions("received_at").write.partitionBy(
+        "_day").parquet(src)
+    days = sorted(d for d in os.listdir(src) if d.startswith("_day="))
+    live = os.path.join(scratch, "live")
+    os.makedirs(live)
+    for i, d in enumerate(days):
+        for f in os.listdir(os.path.join(src, d)):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(src, d, f), os.path.join(live, f"{i:05d}-{f}"))
+    out = os.path.join(scratch, "out")
+    got = log_streams.streaming_hourly_request_windows(
+        spark, "", out, source=live, max_files_per_trigger=1, emit_final=True)
+    closed = {r.window_start: r.cnt for r in got.collect()}
+    exact = {r.window_start: r.cnt for r in log_streams.streaming_hourly_request_windows(
+        spark, "", os.path.join(scratch, "exact"), source=live).collect()}
+    assert closed and len(closed) < len(exact)
+    assert all(exact[w] == n for w, n in closed.items())
+    assert got.count() == len(closed)

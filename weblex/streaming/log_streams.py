@@ -90,27 +90,55 @@ def streaming_monthly_ip_report(spark: SparkSession, tables_dir: str,
     return counts
 
 
+def _on_time_requests(stream: DataFrame) -> DataFrame:
+    t = logs.timed_requests(stream.select("line_id", "received_at", "line"))
+    return t.filter(F.col("received_at")
+                    <= F.col("instant") + F.expr(f"INTERVAL {MAX_LATENESS_HOURS} HOURS"))
+
+
 def streaming_hourly_request_windows(spark: SparkSession, tables_dir: str,
                                      out_dir: str | None = None, *, source: str | None = None,
-                                     max_files_per_trigger: int | None = None) -> DataFrame:
+                                     max_files_per_trigger: int | None = None,
+                                     emit_final: bool = False) -> DataFrame:
     """Requests per UTC hour of request instant; replays once, very late rows out.
 
     A row is too late when it arrived more than ``MAX_LATENESS_HOURS``
     after its instant; that test uses the row alone, so the result does
-    not depend on arrival order.  Replays are removed by line_id in
-    operator state before counting.
+    not depend on arrival order.
+
+    By default every window stays open: replays are removed by line_id
+    in operator state and each micro-batch writes the windows it changed,
+    so the final state is exact whatever order rows arrive in.
+
+    With ``emit_final=True`` a watermark of ``MAX_LATENESS_HOURS`` on the
+    request instant closes windows: each window is written once, when it
+    can no longer change, and dedup state for a line is evicted with its
+    window.  This is exact when rows arrive in ``received_at`` order (the
+    order a shipper delivers them); windows still open at the end of the
+    input are not written yet.
     """
-    def build(stream: DataFrame) -> DataFrame:
-        t = logs.timed_requests(stream.select("line_id", "received_at", "line"))
-        on_time = t.filter(F.col("received_at")
-                           <= F.col("instant") + F.expr(f"INTERVAL {MAX_LATENESS_HOURS} HOURS"))
-        once = on_time.select("line_id", "instant").dropDuplicates(["line_id"])
+    base = out_dir or fresh_path(spark, "streaming_hourly_request_windows")
+    stream = _source(spark, tables_dir, source, max_files_per_trigger)
+    if emit_final:
+        on_time = _on_time_requests(stream).withWatermark(
+            "instant", f"{MAX_LATENESS_HOURS} hours")
+        # Copies share line_id and instant, so keying on both lets the
+        # watermark evict each line's dedup state.
+        once = on_time.dropDuplicates(["line_id", "instant"])
+        windows = once.groupBy(F.window("instant", "1 hour").alias("w")).count().select(
+            F.col("w.start").alias("window_start"), F.col("count").alias("cnt"))
+        run_rows(windows, f"{base}/final_windows",
+                 f"{base}/_checkpoint/final_windows").awaitTermination()
+        return spark.read.parquet(f"{base}/final_windows")
+
+    def build(s: DataFrame) -> DataFrame:
+        once = _on_time_requests(s).select("line_id", "instant").dropDuplicates(["line_id"])
         return once.groupBy(F.window("instant", "1 hour").alias("w")).count()
 
     def flatten(df: DataFrame) -> DataFrame:
         return df.select(F.col("w.start").alias("window_start"), F.col("count").alias("cnt"))
 
-    return _counts(spark, tables_dir, out_dir, source, max_files_per_trigger,
+    return _counts(spark, tables_dir, base, source, max_files_per_trigger,
                    "streaming_hourly_request_windows", build, ["window_start"], transform=flatten)
 
 
