@@ -189,3 +189,12 @@ def test_flat_fields_agree_with_java_split(spark):
     got = df.select(field_count("s").alias("n"), field("s", 2).alias("f2")).collect()
     assert [(r.n, r.f2) for r in got][:6] == [(1, None), (0, None), (0, None), (1, None),
                                               (2, "b"), (4, "a")]
+
+
+def test_image_counters_observed_during_another_write(spark, log, scratch):
+    import os
+
+    observed, obs = logs.observe_image_counts(log)
+    logs.parsed_requests(observed).write.parquet(os.path.join(scratch, "parsed"))
+    want = {r.category: r.cnt for r in logs.image_request_count(log).collect()}
+    assert obs.get == want

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from weblex.functions import (
@@ -118,6 +118,21 @@ def image_request_count(df: DataFrame) -> DataFrame:
     return totals.unpivot([], list(IMAGE_CATEGORIES), "category", "cnt")
 
 
+def observe_image_counts(df: DataFrame, name: str = "image_requests"
+                         ) -> tuple[DataFrame, Observation]:
+    """Attach the jpg, gif and other counters to ``df`` as a side metric.
+
+    Returns the observed DataFrame and an ``Observation``; after any action
+    on the DataFrame (a write, a load), ``observation.get`` holds the three
+    counts, gathered in the same pass over the data.
+    """
+    observation = Observation(name)
+    cat = image_category(F.col(LINE))
+    observed = df.observe(
+        observation, *[F.count_if(cat == F.lit(n)).alias(n) for n in IMAGE_CATEGORIES])
+    return observed, observation
+
+
 def image_requests_by_month(df: DataFrame) -> DataFrame:
     """Image categories per month of year: ``month, category, cnt``."""
     s = df.select(month_of_year(LINE).alias("month"), image_category(LINE).alias("category"))

@@ -83,7 +83,7 @@ def streaming_monthly_ip_report(spark: SparkSession, tables_dir: str,
     stream = _source(spark, tables_dir, source, max_files_per_trigger)
     quarantine = logs.rejected_lines(stream.select("line_id", "line"), ("month",))
     q = run_rows(quarantine, f"{base}/quarantine", f"{base}/_checkpoint/quarantine")
-    counts = _counts(spark, tables_dir, base, source, max_files_per_trigger, "",
+    counts = _counts(spark, tables_dir, base, source, max_files_per_trigger, "monthly_counts",
                      lambda s: logs.ip_count_by_month(s.select("line_id", "line")),
                      ["month", "ip"], partition_by=("month",))
     q.awaitTermination()
