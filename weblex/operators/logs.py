@@ -363,18 +363,20 @@ def timed_requests(df: DataFrame) -> DataFrame:
 
 
 def late_arrival_summary(df: DataFrame) -> DataFrame:
-    """Per file: timed lines, those over an hour and a day late, max lateness."""
-    t = timed_requests(dedup_replayed_lines(df.select("line_id", "file_name", "received_at", LINE)))
-    late_s = F.unix_micros("received_at") - F.unix_micros("instant")
-    return (
-        t.select("file_name", late_s.alias("_late_us"))
-        .groupBy("file_name")
-        .agg(
-            F.count(F.lit(1)).alias("timed"),
-            F.count_if(F.col("_late_us") > 3600 * 1_000_000).alias("late_hour"),
-            F.count_if(F.col("_late_us") > 86400 * 1_000_000).alias("late_day"),
-            F.floor(F.max("_late_us") / 1_000_000).cast("bigint").alias("max_late_s"),
-        )
+    """Per file: timed lines, those over an hour and a day late, max lateness.
+
+    Replays are identical copies, so lateness is computed per row first and
+    only ``(line_id, file_name, lateness)`` is shuffled to drop the copies,
+    never the raw line.
+    """
+    late_us = F.unix_micros("received_at") - F.unix_micros("instant")
+    t = timed_requests(df.select("line_id", "file_name", "received_at", LINE))
+    once = t.select("line_id", "file_name", late_us.alias("_late_us")).dropDuplicates(["line_id"])
+    return once.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("timed"),
+        F.count_if(F.col("_late_us") > 3600 * 1_000_000).alias("late_hour"),
+        F.count_if(F.col("_late_us") > 86400 * 1_000_000).alias("late_day"),
+        F.floor(F.max("_late_us") / 1_000_000).cast("bigint").alias("max_late_s"),
     )
 
 
