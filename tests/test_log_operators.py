@@ -59,7 +59,7 @@ def expected(col):
 
 
 def test_ipv4_clients(spark, log):
-    got = {r.line_id: r.ip for r in logs.ipv4_requests(log).collect()}
+    got = {r.line_id: r.ip for r in logs.filter_ipv4_requests(log).collect()}
     assert got == {i: v for i, v in expected(1).items() if v is not None}
 
 

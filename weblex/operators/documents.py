@@ -78,6 +78,15 @@ def decode_documents(dump: DataFrame, doc: str = "doc") -> DataFrame:
     )
 
 
+def requests_from_json(df: DataFrame, doc: str = "doc") -> DataFrame:
+    """The inverse of :func:`requests_to_json`: decodable documents as request rows.
+
+    Keeps the other columns of ``df`` and adds the four members; rows whose
+    document is not a JSON object are dropped (see :func:`quarantined_documents`).
+    """
+    return decode_documents(df, doc).filter("valid").drop("valid", doc)
+
+
 def decode_request_documents(dump: DataFrame) -> DataFrame:
     """Decodable documents as ``object_id, collection, ip, reqTime, reqMethod, reqURI``."""
     d = decode_documents(dump).filter("valid")

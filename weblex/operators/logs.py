@@ -44,7 +44,7 @@ def _count(df: DataFrame, *keys: str) -> DataFrame:
 # ---------------------------------------------------------------- clients
 
 
-def ipv4_requests(df: DataFrame) -> DataFrame:
+def filter_ipv4_requests(df: DataFrame) -> DataFrame:
     """Rows whose trimmed line has over three fields and a dotted-quad client.
 
     Adds ``ip``.  Only the shape is checked: ``999.1.1.1`` passes, host
@@ -57,7 +57,7 @@ def ipv4_requests(df: DataFrame) -> DataFrame:
 
 def ip_count(df: DataFrame) -> DataFrame:
     """Requests per IPv4-shaped client: ``ip, cnt``."""
-    return _count(ipv4_requests(df).select("ip"), "ip")
+    return _count(filter_ipv4_requests(df).select("ip"), "ip")
 
 
 def top_clients(df: DataFrame, k: int = 10) -> DataFrame:
@@ -96,7 +96,7 @@ def status_field_count(df: DataFrame) -> DataFrame:
 
 def status_by_client(df: DataFrame) -> DataFrame:
     """Requests per IPv4-shaped client and HTTP status: ``ip, status, cnt``."""
-    s = ipv4_requests(df).select("ip", status_field(F.col(LINE)).alias("status"))
+    s = filter_ipv4_requests(df).select("ip", status_field(F.col(LINE)).alias("status"))
     return _count(s.filter(F.col("status").isNotNull()), "ip", "status")
 
 

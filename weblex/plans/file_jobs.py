@@ -18,7 +18,11 @@ from weblex.sources.document_store import (
     load_requests_by_month,
 )
 from weblex.sources.reports import read_counts, write_bucketed_counts, write_counts
-from weblex.sources.sequence_files import sequence_file_to_text, text_to_sequence_file
+from weblex.sources.sequence_files import (
+    sequence_file_to_text,
+    text_to_compressed_sequence_file,
+    text_to_sequence_file,
+)
 from weblex.sources.tables import spread_small_scan
 from weblex.sources.text_files import read_lines, read_vocabulary
 
@@ -99,7 +103,10 @@ def time_log(spark: SparkSession, src: str, dst: str) -> DataFrame:
 def create_sequence_file(spark: SparkSession, src: str, dst: str, *,
                          codec: str | None = None) -> None:
     """Archive text files as ``(offset, line)`` SequenceFiles (``codec='snappy'`` to compress)."""
-    text_to_sequence_file(spark, src, dst, codec=codec)
+    if codec:
+        text_to_compressed_sequence_file(spark, src, dst, codec=codec)
+    else:
+        text_to_sequence_file(spark, src, dst)
 
 
 def read_sequence_file_as_text(spark: SparkSession, src: str, dst: str) -> None:

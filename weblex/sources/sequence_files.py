@@ -51,6 +51,12 @@ def text_to_sequence_file(spark: SparkSession, src: str, dst: str, *,
                                  cls(SEQUENCE_OUTPUT_FORMAT), conf)
 
 
+def text_to_compressed_sequence_file(spark: SparkSession, src: str, dst: str, *,
+                                     codec: str = "snappy") -> None:
+    """Block-compressed archive (Snappy by default); see :func:`text_to_sequence_file`."""
+    text_to_sequence_file(spark, src, dst, codec=codec, compression_type="BLOCK")
+
+
 def read_sequence_file(spark: SparkSession, path: str) -> DataFrame:
     """Records of a (plain or compressed) ``LongWritable, Text`` archive: ``offset, line``."""
     rdd = spark.sparkContext.sequenceFile(path, LONG_WRITABLE, TEXT)
