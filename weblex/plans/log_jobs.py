@@ -185,3 +185,8 @@ def client_traffic_clusters(spark: SparkSession, tables_dir: str, k: int = 4) ->
 def crawler_client_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     from weblex.operators.clients import crawler_client_classifier as classify
     return classify(_log(spark, tables_dir))
+
+
+def client_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    from weblex.operators.sessions import client_sessions as sessions
+    return sessions(_log(spark, tables_dir, "line_id"), gap_minutes)
