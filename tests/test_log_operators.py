@@ -198,3 +198,13 @@ def test_image_counters_observed_during_another_write(spark, log, scratch):
     logs.parsed_requests(observed).write.parquet(os.path.join(scratch, "parsed"))
     want = {r.category: r.cnt for r in logs.image_request_count(log).collect()}
     assert obs.get == want
+
+
+def test_response_bytes_by_status(spark):
+    lines = ['a "GET / HTTP/1.1" 200 512', 'a "GET / HTTP/1.1" 200 8 "-" "agent"',
+             'a "HEAD / HTTP/1.1" 304 -', 'a "GET / HTTP/1.1" 200', 'a "GET /" 404 x1',
+             "no quotes 200 5", None]
+    df = spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "line_id bigint, line string")
+    got = {r.status: (r.requests, r.bytes, r.no_bytes)
+           for r in logs.response_bytes_by_status(df).collect()}
+    assert got == {"200": (3, 520, 1), "304": (1, 0, 1), "404": (1, 0, 1)}

@@ -22,6 +22,7 @@ from weblex.functions.logfields import (
     raw_part,
     request_instant,
     request_target,
+    response_bytes_text,
     status_field,
     status_token,
     third_date_part,
@@ -49,6 +50,7 @@ __all__ = [
     "raw_part",
     "request_instant",
     "request_target",
+    "response_bytes_text",
     "status_field",
     "status_token",
     "strip_controls",

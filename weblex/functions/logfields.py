@@ -138,6 +138,18 @@ def status_field(line: Column | str) -> Column:
     return F.when(code != "", code)
 
 
+def response_bytes_text(line: Column | str) -> Column:
+    """The byte-count field written after a valid status, or null.
+
+    As for :func:`status_field`, the status must follow the quoted request
+    after one space; the next space-separated field (up to a space or the
+    end of the line) is returned as written: digits, ``-`` or anything else.
+    """
+    text = F.regexp_extract(_line(line), r'\A[^"]*"[^"]*" [0-9]{3} ([^ ]*)', 1)
+    return F.when(status_field(line).isNotNull() & _line(line).rlike(
+        r'\A[^"]*"[^"]*" [0-9]{3} '), text)
+
+
 def request_target(line: Column | str) -> Column:
     """Second space-separated element of the first quoted part, or null."""
     quoted = raw_part(_line(line), '"', 2)

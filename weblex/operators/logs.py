@@ -26,6 +26,7 @@ from weblex.functions import (
     part,
     raw_field,
     request_instant,
+    response_bytes_text,
     status_field,
     status_token,
     strip_controls,
@@ -94,6 +95,24 @@ def status_field_count(df: DataFrame) -> DataFrame:
     return _count(s, "status")
 
 
+def response_bytes_by_status(df: DataFrame) -> DataFrame:
+    """Per HTTP status: requests, bytes sent, and requests without a byte count.
+
+    ``bytes`` sums byte fields made only of ASCII digits; ``no_bytes``
+    counts the others (``-`` for 304, HEAD and errors, or anything odd).
+    """
+    raw = response_bytes_text(F.col(LINE))
+    s = df.select(status_field(F.col(LINE)).alias("status"), raw.alias("_b")).filter(
+        F.col("status").isNotNull())
+    numeric = F.coalesce(F.col("_b").rlike(r"\A[0-9]{1,18}\z"), F.lit(False))
+    return s.groupBy("status").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.coalesce(F.sum(F.when(numeric, F.col("_b").cast("bigint"))), F.lit(0))
+        .cast("bigint").alias("bytes"),
+        F.count_if(~numeric).alias("no_bytes"),
+    )
+
+
 def status_by_client(df: DataFrame) -> DataFrame:
     """Requests per IPv4-shaped client and HTTP status: ``ip, status, cnt``."""
     s = filter_ipv4_requests(df).select("ip", status_field(F.col(LINE)).alias("status"))

@@ -119,6 +119,10 @@ def image_requests_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.image_requests_by_month(_log(spark, tables_dir))
 
 
+def response_bytes_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logs.response_bytes_by_status(_log(spark, tables_dir))
+
+
 def status_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.status_by_client(_log(spark, tables_dir))
 
