@@ -87,14 +87,17 @@ def decode_request_documents(spark: SparkSession, tables_dir: str,
 
 
 def collection_document_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per collection in a dump: documents, undecodable ones, distinct tuples."""
     return docs.collection_document_counts(read_table(spark, tables_dir, "request_json"))
 
 
 def duplicate_loaded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request tuples stored more than once in a collection, with load range."""
     return docs.duplicate_loaded_documents(read_table(spark, tables_dir, "request_json"))
 
 
 def reconcile_collections_with_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected (from the log) against stored monthly documents per tuple."""
     return docs.reconcile_collections_with_log(
         read_table(spark, tables_dir, "request_json"), _log(spark, tables_dir))
 

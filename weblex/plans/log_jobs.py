@@ -72,78 +72,97 @@ def hourly_ip_report(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def image_request_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per image category (jpg, gif, other); always three rows."""
     return logs.image_request_count(_log(spark, tables_dir))
 
 
 def parsed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request table ``line_id, ip, reqTime, reqMethod, reqURI`` cut by position."""
     return logs.parsed_requests(_log(spark, tables_dir, "line_id"))
 
 
 def request_time_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``line_id, ip, month, hour`` of every row with at least four fields."""
     return logs.request_time_buckets(_log(spark, tables_dir, "line_id"))
 
 
 def rejected_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows each log job cannot use, with the job and a reason."""
     return logs.rejected_lines(_log(spark, tables_dir, "line_id"))
 
 
 def status_token_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per status token (second-to-last word piece), every value."""
     return logs.status_token_histogram(_log(spark, tables_dir))
 
 
 def status_field_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per HTTP status read after the quoted request."""
     return logs.status_field_count(_log(spark, tables_dir))
 
 
 def requests_by_method(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed requests per method text."""
     return logs.requests_by_method(_log(spark, tables_dir))
 
 
 def uri_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed requests per URI text."""
     return logs.uri_count(_log(spark, tables_dir))
 
 
 def uri_path_prefix_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed requests per first URI path segment."""
     return logs.uri_path_prefix_count(_log(spark, tables_dir))
 
 
 def referer_domain_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per referring host of Combined Log Format lines."""
     return logs.referer_domain_count(_log(spark, tables_dir))
 
 
 def requests_by_month_and_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic matrix: requests per month of year and hour of day."""
     return logs.requests_by_month_and_hour(_log(spark, tables_dir, "line_id"))
 
 
 def image_requests_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Image categories per month of year."""
     return logs.image_requests_by_month(_log(spark, tables_dir))
 
 
 def response_bytes_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, bytes sent and requests without a byte count, per status."""
     return logs.response_bytes_by_status(_log(spark, tables_dir))
 
 
 def status_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per IPv4-shaped client and HTTP status."""
     return logs.status_by_client(_log(spark, tables_dir))
 
 
 def top_clients(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` busiest IPv4-shaped clients with competition rank, ties kept."""
     return logs.top_clients(_log(spark, tables_dir), k)
 
 
 def top_clients_per_month(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` busiest clients of each month, ties kept."""
     return logs.top_clients_per_month(_log(spark, tables_dir, "line_id"), k)
 
 
 def distinct_clients_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct clients and requests per month of year."""
     return logs.distinct_clients_per_month(_log(spark, tables_dir, "line_id"))
 
 
 def requests_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per local calendar date written in the line."""
     return logs.requests_per_day(_log(spark, tables_dir))
 
 
 def status_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HTTP status counts per month of year."""
     return logs.status_by_month(_log(spark, tables_dir))
 
 
@@ -157,40 +176,49 @@ def dedup_replayed_lines(spark: SparkSession, tables_dir: str,
 
 
 def log_file_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per log file: rows, distinct lines, null and short lines, arrival range."""
     return logs.log_file_quality_summary(
         _log(spark, tables_dir, "line_id", "file_name", "received_at"))
 
 
 def late_arrival_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per log file: how late lines arrived after their request instant."""
     return logs.late_arrival_summary(_log(spark, tables_dir, "line_id", "file_name", "received_at"))
 
 
 def client_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client: first and last request instant and timed requests."""
     return logs.client_first_last_seen(_log(spark, tables_dir))
 
 
 def approx_distinct_clients_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct clients per month (HLL sketch)."""
     return sketches.approx_distinct_clients_per_month(_log(spark, tables_dir, "line_id"))
 
 
 def approx_top_clients(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    """IPv4-shaped clients holding at least ``share`` of kept requests."""
     return sketches.approx_top_clients(_log(spark, tables_dir), share)
 
 
 def approx_client_activity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month: p50, p90 and p99 of requests per client."""
     return sketches.approx_client_activity_quantiles(_log(spark, tables_dir, "line_id"))
 
 
 def client_traffic_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    """Clients clustered by normalized hour-of-day profile (k-means)."""
     from weblex.operators.clients import client_traffic_clusters as clusters
     return clusters(_log(spark, tables_dir), k)
 
 
 def crawler_client_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every client scored for crawler behaviour (logistic regression)."""
     from weblex.operators.clients import crawler_client_classifier as classify
     return classify(_log(spark, tables_dir))
 
 
 def client_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Client sessions split at gaps over ``gap_minutes`` minutes."""
     from weblex.operators.sessions import client_sessions as sessions
     return sessions(_log(spark, tables_dir, "line_id"), gap_minutes)

@@ -78,53 +78,65 @@ def corpus_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_count_by_work(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Case-sensitive word frequencies per work."""
     return text.word_count_by_work(_corpus(spark, tables_dir, "work"))
 
 
 def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent case-sensitive words with rank, ties kept."""
     return text.top_words(_corpus(spark, tables_dir), k)
 
 
 def word_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per lower-cased word: works it occurs in and total occurrences."""
     return text.word_document_frequency(_corpus(spark, tables_dir, "work"))
 
 
 def word_bigram_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequencies of adjacent lower-cased word pairs within a line."""
     return text.word_bigram_count(_corpus(spark, tables_dir))
 
 
 def tfidf_top_words_per_work(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Each work's ``k`` most characteristic words by tf-idf, ties kept."""
     return text.tfidf_top_words_per_work(_corpus(spark, tables_dir, "work"), k)
 
 
 def vocabulary_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalized vocabulary entries that match no corpus word."""
     vocab, small = _vocabulary(spark, tables_dir)
     return text.vocabulary_misses(_corpus(spark, tables_dir), vocab, small_vocabulary=small)
 
 
 def vocabulary_word_count_by_work(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vocabulary word counts per work."""
     vocab, small = _vocabulary(spark, tables_dir)
     return text.vocabulary_word_count_by_work(_corpus(spark, tables_dir, "work"), vocab,
                                               small_vocabulary=small)
 
 
 def vocabulary_hits_per_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vocabulary list: entries, entries matched and token hits."""
     raw = read_table(spark, tables_dir, "vocabulary", ["list_name", "entry"])
     _, small = _vocabulary(spark, tables_dir)
     return text.vocabulary_hits_per_list(_corpus(spark, tables_dir), raw, small_vocabulary=small)
 
 
 def distinct_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: token occurrences, distinct words and non-null lines."""
     return text.distinct_word_count(_corpus(spark, tables_dir))
 
 
 def corpus_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per work: null, empty, blank and CR-ended lines, tokens, longest line."""
     return text.corpus_quality_summary(_corpus(spark, tables_dir, "work"))
 
 
 def approx_distinct_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct case-sensitive words (HLL sketch)."""
     return sketches.approx_distinct_word_count(_corpus(spark, tables_dir))
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    """Words holding at least ``share`` of all token occurrences."""
     return sketches.approx_top_words(_corpus(spark, tables_dir), share)
