@@ -191,12 +191,17 @@ def test_flat_fields_agree_with_java_split(spark):
                                               (2, "b"), (4, "a")]
 
 
-def test_image_counters_observed_during_another_write(spark, log, scratch):
+def test_image_counters_observed_during_another_write(spark, scratch):
     import os
 
-    observed, obs = logs.observe_image_counts(log)
+    # A session of its own: once a session has observed metrics, Spark ML
+    # training in that session fails to serialize its tasks.
+    session = spark.newSession()
+    lines = [(i, c[0]) for i, c in enumerate(CASES)]
+    own = session.createDataFrame(lines, "line_id bigint, line string")
+    observed, obs = logs.observe_image_counts(own)
     logs.parsed_requests(observed).write.parquet(os.path.join(scratch, "parsed"))
-    want = {r.category: r.cnt for r in logs.image_request_count(log).collect()}
+    want = {r.category: r.cnt for r in logs.image_request_count(own).collect()}
     assert obs.get == want
 
 

@@ -144,6 +144,10 @@ def observe_image_counts(df: DataFrame, name: str = "image_requests"
     Returns the observed DataFrame and an ``Observation``; after any action
     on the DataFrame (a write, a load), ``observation.get`` holds the three
     counts, gathered in the same pass over the data.
+
+    In Spark 4.1, a session that has observed metrics cannot train Spark ML
+    models afterwards (their tasks fail to serialize), so run the model
+    jobs in another session (``spark.newSession()``).
     """
     observation = Observation(name)
     cat = image_category(F.col(LINE))
