@@ -11,11 +11,12 @@ types from each file's header, so plain and compressed archives read alike.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weblex.sources.text_files import LONG_WRITABLE, TEXT, TEXT_INPUT_FORMAT
 
 SEQUENCE_OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
+SEQUENCE_INPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat"
+TEXT_OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.TextOutputFormat"
 CODECS = {
     "snappy": "org.apache.hadoop.io.compress.SnappyCodec",
     "gzip": "org.apache.hadoop.io.compress.GzipCodec",
@@ -23,6 +24,21 @@ CODECS = {
 }
 
 
+def _hadoop(spark: SparkSession):
+    """The JVM handles for Hadoop pair-RDD I/O: a copy of the Hadoop
+    configuration and a class loader function."""
+    sc = spark.sparkContext
+    jvm = sc._jvm
+    conf = jvm.org.apache.hadoop.conf.Configuration(sc._jsc.hadoopConfiguration())
+
+    def cls(name: str):
+        """The Java class of that name, for Hadoop's typed I/O calls."""
+        loader = jvm.java.lang.Thread.currentThread().getContextClassLoader()
+        return jvm.java.lang.Class.forName(name, True, loader)
+
+    return sc._jsc, conf, cls
+
+
 def text_to_sequence_file(spark: SparkSession, src: str, dst: str, *,
                           codec: str | None = None, compression_type: str = "BLOCK") -> None:
     """Convert text under ``src`` into a SequenceFile archive at ``dst``.
@@ -31,22 +47,14 @@ def text_to_sequence_file(spark: SparkSession, src: str, dst: str, *,
     (``'snappy'``, ``'gzip'`` or ``'deflate'``) compresses with the given
     type (``BLOCK`` or ``RECORD``).  Fails if ``dst`` exists.
     """
-    sc = spark.sparkContext
-    jvm = sc._jvm
-    conf = jvm.org.apache.hadoop.conf.Configuration(sc._jsc.hadoopConfiguration())
+    jsc, conf, cls = _hadoop(spark)
     if codec:
         conf.set("mapreduce.output.fileoutputformat.compress", "true")
         conf.set("mapreduce.output.fileoutputformat.compress.codec", CODECS[codec])
         conf.set("mapreduce.output.fileoutputformat.compress.type", compression_type)
     else:
         conf.set("mapreduce.output.fileoutputformat.compress", "false")
-
-    def cls(name: str):
-        return jvm.java.lang.Class.forName(name, True, jvm.java.lang.Thread.currentThread()
-                                           .getContextClassLoader())
-
-    pairs = sc._jsc.newAPIHadoopFile(src, cls(TEXT_INPUT_FORMAT), cls(LONG_WRITABLE),
-                                     cls(TEXT), conf)
+    pairs = jsc.newAPIHadoopFile(src, cls(TEXT_INPUT_FORMAT), cls(LONG_WRITABLE), cls(TEXT), conf)
     pairs.saveAsNewAPIHadoopFile(dst, cls(LONG_WRITABLE), cls(TEXT),
                                  cls(SEQUENCE_OUTPUT_FORMAT), conf)
 
@@ -64,7 +72,15 @@ def read_sequence_file(spark: SparkSession, path: str) -> DataFrame:
 
 
 def sequence_file_to_text(spark: SparkSession, src: str, dst: str) -> None:
-    """Write each archive record as ``offset<TAB>line`` text, unquoted and untrimmed."""
-    records = read_sequence_file(spark, src)
-    records.select(F.concat_ws("\t", F.col("offset").cast("string"), "line").alias("value")) \
-        .write.mode("errorifexists").text(dst)
+    """Write each archive record as ``offset<TAB>line`` text, unquoted and untrimmed.
+
+    Map-only and inside the JVM: Hadoop's sequence-file reader (codec and
+    types from each file's header) feeds its text writer, which writes the
+    key, a tab and the value as they are.  Fails if ``dst`` exists.
+    """
+    jsc, conf, cls = _hadoop(spark)
+    conf.set("mapreduce.output.fileoutputformat.compress", "false")
+    pairs = jsc.newAPIHadoopFile(src, cls(SEQUENCE_INPUT_FORMAT), cls(LONG_WRITABLE), cls(TEXT),
+                                 conf)
+    pairs.saveAsNewAPIHadoopFile(dst, cls(LONG_WRITABLE), cls(TEXT), cls(TEXT_OUTPUT_FORMAT),
+                                 conf)
