@@ -285,6 +285,40 @@ def uri_path_prefix_count(df: DataFrame) -> DataFrame:
     return _count(uri.select(prefix), "prefix")
 
 
+def error_rate_by_uri_prefix(df: DataFrame) -> DataFrame:
+    """Per first URI path segment: requests with a status, errors (4xx/5xx), error share.
+
+    Rows are parsed requests whose status (after the quoted request) is
+    valid; ``error_share`` is errors divided by requests.
+    """
+    p = df.filter(field_count(LINE) >= 7).select(
+        F.regexp_extract(raw_field(LINE, 7), r"\A/[^/?#]*", 0).alias("prefix"),
+        status_field(LINE).alias("status"),
+    ).filter(F.col("status").isNotNull())
+    err = F.col("status").startswith("4") | F.col("status").startswith("5")
+    return p.groupBy("prefix").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(err).alias("errors")
+    ).withColumn("error_share", F.col("errors") / F.col("requests"))
+
+
+def hourly_bandwidth(df: DataFrame) -> DataFrame:
+    """Per UTC hour of request instant: requests and bytes sent, replays once.
+
+    Bytes sum the byte fields made only of digits; copies of a shipped line
+    (same line_id) count once.  Lateness and dedup use a small projection,
+    so the raw line is never shuffled.
+    """
+    t = timed_requests(df.select("line_id", LINE))
+    raw = response_bytes_text(F.col(LINE))
+    b = F.when(raw.rlike(r"\A[0-9]{1,18}\z"), raw.cast("bigint"))
+    once = t.select("line_id", F.date_trunc("hour", "instant").alias("hour_start"),
+                    b.alias("_bytes")).dropDuplicates(["line_id"])
+    return once.groupBy("hour_start").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.coalesce(F.sum("_bytes"), F.lit(0)).cast("bigint").alias("bytes"),
+    )
+
+
 def referer_domain_count(df: DataFrame) -> DataFrame:
     """Requests per referring host of Combined Log Format lines: ``domain, cnt``.
 

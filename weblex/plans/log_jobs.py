@@ -116,6 +116,16 @@ def uri_path_prefix_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.uri_path_prefix_count(_log(spark, tables_dir))
 
 
+def error_rate_by_uri_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, errors and error share per first URI path segment."""
+    return logs.error_rate_by_uri_prefix(_log(spark, tables_dir))
+
+
+def hourly_bandwidth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and bytes sent per UTC hour of request instant."""
+    return logs.hourly_bandwidth(_log(spark, tables_dir, "line_id"))
+
+
 def referer_domain_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per referring host of Combined Log Format lines."""
     return logs.referer_domain_count(_log(spark, tables_dir))
