@@ -213,3 +213,16 @@ def test_response_bytes_by_status(spark):
     got = {r.status: (r.requests, r.bytes, r.no_bytes)
            for r in logs.response_bytes_by_status(df).collect()}
     assert got == {"200": (3, 520, 1), "304": (1, 0, 1), "404": (1, 0, 1)}
+
+
+def test_accepted_plus_rejected_is_every_row_of_the_table(spark):
+    from tests.conftest import data_dir
+    from weblex.sources.tables import read_table
+
+    table = read_table(spark, data_dir("sf0.01"), "access_log", ["line_id", "line"])
+    total = table.count()
+    rejected = {r.job: r["count"] for r in
+                logs.rejected_lines(table).groupBy("job").count().collect()}
+    for job in logs.LOG_JOBS:
+        assert logs.accepted_lines(table, job).count() + rejected.get(job, 0) == total
+    assert logs.parse_access_log(table).count() + rejected["parse"] == total
