@@ -35,10 +35,13 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
-    """Use ``default`` as checkpoint folder only when the session names none."""
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    """Use ``default`` as checkpoint folder only when the session names none.
+
+    ``spark.checkpoint.dir`` cannot be changed on a running session, so the
+    folder is set on the SparkContext, where :func:`shared_root` finds it.
+    """
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        spark.conf.set(CHECKPOINT_DIR_KEY, default)
         spark.sparkContext.setCheckpointDir(default)
-        root = default
+        root = spark.sparkContext.getCheckpointDir()
     return root
