@@ -8,11 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weblex.llm import bpe, token_files
+from weblex.llm import bpe, mixing, token_files, url_filter
 from weblex.llm.shared import table, tokenizer_file
 from weblex.session import fresh_path
 
 WORD_BPE = "word_bpe_49k.json"
+URL_RULES = (
+    url_filter.Rule("block", "net", "/"),
+    url_filter.Rule("allow", "example.net", "/en/"),
+    url_filter.Rule("block", "example.com", "/de/"),
+    url_filter.Rule("allow", "org", "/fr/"),
+)
 
 
 def write_token_files(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -29,3 +35,14 @@ def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     docs = table(spark, tables_dir, "documents", "doc_id", "text")
     return bpe.digests(bpe.encode_decode(docs, tokenizer_file(WORD_BPE)))
+
+
+def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a mix of all sources takes from each document."""
+    docs = table(spark, tables_dir, "documents", "doc_id", "text", "source")
+    return mixing.mix(docs).select("doc_id", "size", "source_size", "target", "taken", "copies", "first_finish")
+
+
+def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which page addresses the url rules block."""
+    return url_filter.judge(table(spark, tables_dir, "pages", "page_id", "url"), URL_RULES)
