@@ -56,8 +56,10 @@ class Bpe:
         self.symbols = {self._marked(token): i for token, i in vocab.items()}
         self.longest = ahocorasick.Automaton()
         for token, i in self.symbols.items():
-            self.longest.add_word(token, (i, len(token)))
+            self.longest.add_word(token, i)
         self.longest.make_automaton()
+        self.sizes = np.zeros(len(self.tokens), np.int64)
+        self.sizes[list(self.symbols.values())] = [len(token) for token in self.symbols]
 
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         self.width = len(self.tokens)
@@ -111,51 +113,51 @@ class Bpe:
             at = at[go]
         return good
 
-    def merge(self, words: list[str]) -> list[np.ndarray]:
-        """The ids of marked words, by merging the best pairs again and again.
+    def merge(self, ids: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of words given as the ids of their letters, by merging the
+        best pairs again and again; ``word`` numbers the word of each id.
 
         All words take each step together.  A step joins every pair of the
         lowest rank in its word; in a run such as ``a a a``, from the left.
         """
-        out: list[np.ndarray] = [np.empty(0, np.int64)] * len(words)
-        ids = self.letters[np.frombuffer("".join(words).encode("utf-32-le"), "<u4")]
-        word = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        done = [(ids[:0], word[:0])]
         while len(ids):
             starts = np.flatnonzero(np.diff(word, prepend=-1))
             rank, whole = self.lookup(ids, np.append(ids[1:], 0))
             rank[np.append(starts[1:], len(ids)) - 1] = NEVER
-            best = np.minimum.reduceat(rank, starts)
-            length = np.diff(np.append(starts, len(ids)))
-            for k in np.flatnonzero(best == NEVER):
-                out[word[starts[k]]] = ids[starts[k]:starts[k] + length[k]]
-            best = np.repeat(best, length)
-            hit = np.flatnonzero((rank == best) & (best != NEVER))
+            best = np.repeat(np.minimum.reduceat(rank, starts), np.diff(np.append(starts, len(ids))))
+            stay = best != NEVER
+            done.append((ids[~stay], word[~stay]))
+            hit = np.flatnonzero((rank == best) & stay)
             run = np.maximum.accumulate(np.where(np.diff(hit, prepend=-2) != 1, hit, 0))
             hit = hit[(hit - run) % 2 == 0]
             ids[hit] = whole[hit]
-            stay = best != NEVER
             stay[hit + 1] = False
             ids, word = ids[stay], word[stay]
-        return out
+        return np.concatenate([i for i, _ in done]), np.concatenate([w for _, w in done])
 
-    def words(self, words: list[str]) -> list[np.ndarray]:
-        """The ids of each word, given in the letters that stand for bytes."""
-        marked = [w[:-1] + chr(ord(w[-1]) + LAST) for w in words]
-        ends = np.cumsum([len(w) for w in marked])
-        found = [(end, i, n) for end, (i, n) in self.longest.iter_long("".join(marked))]
-        end, ids, size = np.array(found, np.int64).reshape(-1, 3).T
+    def words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words in the letters that stand for bytes, and where each word's begin.
+
+        The second array has one more entry, for the end.
+        """
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        ends = np.cumsum(lengths)
+        letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").copy()
+        letters[ends - 1] += LAST
+        end, ids = np.array(list(self.longest.iter_long(letters.tobytes().decode("utf-32-le"))), np.int64).T
         word = np.searchsorted(ends, end, "right")
         # A guess must cover its word; a token never reaches into the next.
-        covered = np.bincount(word, size, len(words)) == np.diff(ends, prepend=0)
+        good = np.bincount(word, self.sizes[ids], len(words)) == lengths
         inside = np.flatnonzero(word[:-1] == word[1:])
         pairs, back = np.unique(ids[inside] * self.width + ids[inside + 1], return_inverse=True)
-        bad = inside[~self.compatible(pairs // self.width, pairs % self.width)[back]]
-        covered[word[bad]] = False
-        out = np.split(ids, np.cumsum(np.bincount(word, minlength=len(words)))[:-1])
-        failed = np.flatnonzero(~covered)
-        for k, exact in zip(failed, self.merge([marked[k] for k in failed]), strict=True):
-            out[k] = exact
-        return out
+        good[word[inside[~self.compatible(pairs // self.width, pairs % self.width)[back]]]] = False
+        again = ~np.repeat(good, lengths)
+        exact, exact_word = self.merge(self.letters[letters[again]], np.repeat(np.arange(len(words)), lengths)[again])
+        keep = good[word]
+        ids, word = np.concatenate([ids[keep], exact]), np.concatenate([word[keep], exact_word])
+        order = np.argsort(word, kind="stable")
+        return ids[order], np.searchsorted(word[order], np.arange(len(words) + 1))
 
     def pieces(self, pieces: list[str]) -> list[bytes]:
         """The ids of texts without ASCII white space, as 32-bit integers."""
@@ -166,10 +168,10 @@ class Bpe:
                 parts = self.special_pattern.split(piece)
                 out[k] = b"".join(np.int32(self.special[p]).tobytes() if p in self.special
                                   else self._texts([p])[0] for p in parts if p)
-            elif len(piece.split()) != 1:
-                out[k] = self._texts([piece])[0]
-            else:
+            elif piece.isascii() or len(piece.split()) == 1:
                 plain.append(k)
+            else:
+                out[k] = self._texts([piece])[0]
         for k, ids in zip(plain, self._texts([pieces[k] for k in plain]), strict=True):
             out[k] = ids
         return out
@@ -182,16 +184,14 @@ class Bpe:
         found = self.split(normal)
         if not found:
             return [b""] * len(texts)
-        names, which = np.unique(np.array([w for w, _ in found], object), return_inverse=True)
-        known = self.words(list(names))
-        known = [ids.astype("<i4").tobytes() for ids in known]
+        ids, starts = self.words([w for w, _ in found])
+        ids = ids.astype("<i4").tobytes()
         if len(texts) == 1:
-            return [b"".join(known[i] for i in which)]
+            return [ids]
         spaces = np.flatnonzero(np.frombuffer(normal.encode("utf-32-le"), "<u4") == 0x20)
-        text = np.searchsorted(spaces, [at for _, (at, _) in found])
-        cuts = np.searchsorted(text, np.arange(len(texts) + 1))
-        ids = [known[i] for i in which]
-        return [b"".join(ids[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        text = np.searchsorted(spaces, np.fromiter((at for _, (at, _) in found), np.int64, len(found)))
+        cuts = (4 * starts[np.searchsorted(text, np.arange(len(texts) + 1))]).tolist()
+        return [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Texts of lists of ids: their tokens, joined by spaces."""
