@@ -113,7 +113,7 @@ class Cascade:
         levels = [build_level(listed, n, min(0.5, n / max(1, total)), 0)]
         # Few other keys of the corpus get this far: about as many as are listed.
         inside = listed
-        wrong = written(corpus.where(levels[0].has(F.col("key"))).join(listed, "key", "left_anti").distinct(), "filter-keys")
+        wrong = written(corpus.where(levels[0].has(F.col("key"))).distinct().join(listed, "key", "left_anti"), "filter-keys")
         while n := wrong.count():
             levels.append(build_level(wrong, n, 0.5, len(levels)))
             inside, wrong = wrong, inside.where(levels[-1].has(F.col("key")))
