@@ -7,8 +7,9 @@ or search hit.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from weblex.llm import bpe, mixing, token_files, url_filter
+from weblex.llm import bpe, language_id, mixing, token_files, url_filter
 from weblex.llm.shared import table, tokenizer_file
 from weblex.session import fresh_path
 
@@ -46,3 +47,12 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which page addresses the url rules block."""
     return url_filter.judge(table(spark, tables_dir, "pages", "page_id", "url"), URL_RULES)
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labels."""
+    docs = table(spark, tables_dir, "documents", "doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = language_id.fit(docs.where(~held_out))
+    found = language_id.predict(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
