@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblex.llm import bpe, language_id, mixing, token_files, url_filter
+from weblex.llm import bpe, language_id, mixing, near_duplicates, token_files, url_filter
 from weblex.llm.shared import table, tokenizer_file
 from weblex.session import fresh_path
 
@@ -56,3 +56,8 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language_id.fit(docs.where(~held_out))
     found = language_id.predict(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates of every document, and which one stays."""
+    return near_duplicates.near_duplicates(table(spark, tables_dir, "documents", "doc_id", "text"), size=4)

@@ -44,14 +44,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in slices of about ``SLICE_BYTES`` of ``column``."""
+def text_slices(batches: Iterable[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices of about ``most`` bytes of ``column``."""
     for batch in batches:
         lengths = pc.binary_length(batch[column]).fill_null(0).to_pylist()
         start = size = 0
         for i, n in enumerate(lengths):
             size += n
-            if size >= SLICE_BYTES:
+            if size >= most:
                 yield batch.slice(start, i + 1 - start)
                 start, size = i + 1, 0
         if start < batch.num_rows:
