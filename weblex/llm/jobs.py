@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblex.llm import bpe, language_id, mixing, near_duplicates, token_files, url_filter
+from weblex.llm import bit_sliced, bpe, language_id, mixing, near_duplicates, neighbours, token_files, url_filter
 from weblex.llm.shared import table, tokenizer_file
 from weblex.session import fresh_path
 
@@ -61,3 +61,15 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates of every document, and which one stays."""
     return near_duplicates.near_duplicates(table(spark, tables_dir, "documents", "doc_id", "text"), size=4)
+
+
+def top_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five rows that score highest against every fiftieth vector, exactly."""
+    vectors = table(spark, tables_dir, "embeddings", "vec_id", "embedding")
+    return bit_sliced.top_k(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
+def find_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About the twenty nearest rows of every twentieth vector."""
+    vectors = table(spark, tables_dir, "embeddings", "vec_id", "embedding")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 20)
