@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblex.llm import bit_sliced, bpe, language_id, mixing, near_duplicates, neighbours, token_files, url_filter
+from weblex.llm import bit_sliced, bpe, language_id, mixing, near_duplicates, neighbours, token_files, url_filter, warc
 from weblex.llm.shared import table, tokenizer_file
 from weblex.session import fresh_path
 
@@ -73,3 +73,10 @@ def find_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """About the twenty nearest rows of every twentieth vector."""
     vectors = table(spark, tables_dir, "embeddings", "vec_id", "embedding")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def archive_pages(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Write all pages to WARC archives and describe what these hold."""
+    folder = folder or fresh_path(spark, "warc")
+    warc.write_archives(table(spark, tables_dir, "pages", "page_id", "url", "html"), folder)
+    return warc.page_summary(warc.captures(warc.read_records(spark, folder, payloads=False)))
