@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblex.llm import bit_sliced, bpe, language_id, mixing, near_duplicates, neighbours, token_files, url_filter, warc
+from weblex.llm import (
+    bit_sliced,
+    bpe,
+    language_id,
+    mixing,
+    near_duplicates,
+    neighbours,
+    personal_data,
+    token_files,
+    url_filter,
+    warc,
+)
 from weblex.llm.shared import table, tokenizer_file
 from weblex.session import fresh_path
 
@@ -80,3 +91,8 @@ def archive_pages(spark: SparkSession, tables_dir: str, folder: str | None = Non
     folder = folder or fresh_path(spark, "warc")
     warc.write_archives(table(spark, tables_dir, "pages", "page_id", "url", "html"), folder)
     return warc.page_summary(warc.captures(warc.read_records(spark, folder, payloads=False)))
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where personal data stands in every document."""
+    return personal_data.summary(personal_data.personal_data(table(spark, tables_dir, "documents", "doc_id", "text")))
