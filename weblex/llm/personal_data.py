@@ -114,9 +114,11 @@ def discovered(docs: DataFrame, ruled: DataFrame, *, rounds: int = 3, support: i
     # Only patterns that enough identifiers follow by rule can start anything.
     patterns = seen.where("seed").groupBy("before", "kind").agg(F.approx_count_distinct("value").alias("n"))
     patterns = written(patterns.where(F.col("n") >= support).select("before").distinct(), "patterns")
-    words = F.split(F.lower("text"), r"\s+")
-    pairs = F.transform(F.sequence(F.lit(2), F.size(words)), lambda i: F.concat_ws(" ", F.get(words, i - 2), F.get(words, i - 1)))
-    every = docs.where(F.size(words) > 1).select(F.explode(pairs).alias("before"))
+    # A column of its own, out of a generator, the array is made once per text.
+    words = docs.select(F.explode(F.array(F.split(F.lower("text"), r"\s+"))).alias("words"))
+    after = F.slice("words", 2, F.greatest(F.size("words") - 1, F.lit(0)))
+    every = words.select(F.inline(F.arrays_zip(F.col("words").alias("first"), after.alias("second")))).select(
+        F.concat_ws(" ", "first", "second").alias("before"))
     total = every.join(patterns, "before", "left_semi").groupBy("before").agg(F.count("*").alias("total"))
     # The graph: which identifiers follow which pattern, and how often.
     graph = written(seen.join(total, "before").groupBy("before", "kind", "value", "total").agg(
