@@ -9,6 +9,7 @@ import datetime as dt
 import math
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import SparkSession
@@ -61,6 +62,8 @@ def normalize(value):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value
+    if isinstance(value, Decimal) and value == value.to_integral_value():
+        return int(value)
     if isinstance(value, float):
         return round(value, 9) if not math.isnan(value) else "nan"
     if isinstance(value, (list, tuple)):

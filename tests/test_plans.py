@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import data_dir
+from weblex.operators import documents as docs
 from weblex.operators import logs, text
 from weblex.plans import text_jobs
 from weblex.sources.tables import read_table
@@ -46,12 +47,31 @@ def test_counts_aggregate_before_the_shuffle(spark):
         assert p.index("Exchange hashpartitioning") < p.index("partial_count")
 
 
-def test_small_vocabulary_is_a_broadcast_semi_join(spark):
-    vocab, small = text_jobs._vocabulary(spark, data_dir("sf0.01"))
-    assert small
-    p = plan_of(text.vocabulary_word_count(corpus(spark), vocab))
-    assert "BroadcastHashJoin" in p and "LeftSemi" in p
-    assert p.index("BroadcastHashJoin") > p.index("partial_count")
+def test_words_are_counted_before_the_vocabulary_join(spark):
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        p = plan_of(text_jobs.vocabulary_word_count_by_work(spark, data_dir("sf0.01")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    assert p.index("LeftSemi") < p.index("partial_count")
+
+
+@pytest.mark.parametrize("build", [logs.ip_count, logs.ip_count_by_month, logs.ip_count_by_hour, logs.parsed_requests])
+def test_a_line_is_cut_once(spark, build):
+    p = plan_of(build(log(spark))).split("FileScan")[0]
+    assert p.count("split(") + p.count("regexp_extract(line") <= 2
+
+
+def test_loads_write_straight_from_the_scan(spark):
+    for build in (docs.monthly_documents, docs.access_log_documents, docs.all_collection_documents):
+        assert "Exchange" not in plan_of(build(log(spark)))
+
+
+def test_top_clients_are_cut_before_they_meet(spark):
+    for build in (logs.top_clients, logs.top_clients_per_month):
+        p = plan_of(build(log(spark)))
+        assert p.count("WindowGroupLimit") == 2 and p.count("Exchange") == 2
 
 
 def test_scans_read_only_used_columns(spark):

@@ -46,8 +46,8 @@ def test_sessions_match_brute_force_across_hour_edges(spark):
         tagged = sessionize(source)
         got = {(r.ip, r.session_start) for r in tagged.collect()}
         assert got == {(ip, s) for ip, s, _, _ in want}
-        agg = tagged.groupBy("ip", "session_start").count().collect()
-        assert {(r.ip, r.session_start, r["count"]) for r in agg} == \
+        agg = tagged.groupBy("ip", "session_start").sum("requests").collect()
+        assert {(r.ip, r.session_start, r["sum(requests)"]) for r in agg} == \
             {(ip, s, n) for ip, s, _, n in want}
 
 

@@ -42,14 +42,12 @@ def test_vocabulary_is_whole_lines_trimmed_and_deduplicated(spark):
 
 def test_vocabulary_word_count_semi_join(spark):
     v = text.normalize_vocabulary(vocab(spark))
-    for small in (True, False):
-        got = as_dict(text.vocabulary_word_count(corpus(spark), v, small_vocabulary=small))
-        assert got == {"king": 3, "the": 2}
+    assert as_dict(text.vocabulary_word_count(corpus(spark), v)) == {"king": 3, "the": 2}
 
 
 def test_self_vocabulary_counts_words_standing_alone(spark):
     c = corpus(spark)
-    got = as_dict(text.vocabulary_word_count(c, text.self_vocabulary(c), small_vocabulary=False))
+    got = as_dict(text.vocabulary_word_count(c, text.self_vocabulary(c)))
     assert got == {"king": 3}
 
 

@@ -11,10 +11,12 @@ from weblex.functions.logfields import (
     date_parts_count,
     field,
     field_count,
+    hour_in,
     hour_of_day,
     image_category,
     log_fields,
     local_date,
+    month_in,
     month_of_year,
     part,
     part_count,
@@ -37,12 +39,14 @@ __all__ = [
     "field",
     "field_count",
     "TOKEN_PATTERN",
+    "hour_in",
     "hour_of_day",
     "image_category",
     "is_dotted_quad",
     "java_split",
     "local_date",
     "log_fields",
+    "month_in",
     "month_of_year",
     "part",
     "part_count",

@@ -100,22 +100,23 @@ def month_of_year(line: Column | str) -> Column:
     '/'-parts, or part 2 is not exactly a month abbreviation (a missing
     part reads as '', which is no month).
     """
-    pos = F.array_position(_month_array(), raw_part(raw_field(line, 4), "/", 2))
-    return F.when(pos > 0, pos.cast("int"))
-
+    return month_in(raw_field(line, 4))
 
-def hour_text(line: Column | str) -> Column:
-    """Characters 6-7 of the third '/'-part of field 4.
 
-    A third part under seven characters yields under two characters here,
-    which is never an hour.
-    """
-    return F.substring(third_date_part(line), 6, 2)
+def month_in(time: Column) -> Column:
+    """Month 1-12 from the text of field 4, or null."""
+    pos = F.array_position(_month_array(), raw_part(time, "/", 2))
+    return F.when(pos > 0, pos.cast("int"))
 
 
 def hour_of_day(line: Column | str) -> Column:
-    """Hour 0-23 when the hour text is '00' ... '23', else null."""
-    h = hour_text(line)
+    """Hour 0-23 when characters 6-7 of field 4's third '/'-part are '00' ... '23', else null."""
+    return hour_in(raw_field(line, 4))
+
+
+def hour_in(time: Column) -> Column:
+    """Hour 0-23 from the text of field 4, or null."""
+    h = F.substring(raw_part(time, "/", 3), 6, 2)
     return F.when(h.isin(*_HOURS), h.cast("int"))
 
 

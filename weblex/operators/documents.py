@@ -17,7 +17,7 @@ REQUEST_FIELDS = ("ip", "reqTime", "reqMethod", "reqURI")
 ACCESS_LOG = "ACCESS_LOG"
 MONTHLY_COLLECTIONS = tuple(f"LOG_{m:02d}" for m in range(1, 13))
 
-_DECODE_SCHEMA = ", ".join(f"{f} string" for f in REQUEST_FIELDS) + ", _corrupt string"
+_MEMBERS = ", ".join(f"{f}: string" for f in REQUEST_FIELDS)
 
 
 def monthly_collection(month: Column) -> Column:
@@ -64,13 +64,13 @@ def decode_documents(dump: DataFrame, doc: str = "doc") -> DataFrame:
     ``valid`` is true only for a JSON object (not an array, scalar, null,
     truncated or trailing-garbage text); a missing member decodes to null.
     """
-    options = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
-    j = F.from_json(F.col(doc), _DECODE_SCHEMA, options)
-    valid = (
-        j.isNotNull()
-        & j["_corrupt"].isNull()
-        & F.col(doc).rlike(r"\}[ \t\r\n]*\z")
-    )
+    # Only one whole object is both the single element of an array and the
+    # single member of an object; text after it, or a second one, breaks either.
+    options = {"allowSingleQuotes": "false"}
+    inside = F.from_json(F.concat(F.lit("["), F.col(doc), F.lit("]")), f"array<struct<{_MEMBERS}>>", options)
+    member = F.from_json(F.concat(F.lit('{"d":'), F.col(doc), F.lit("}")), f"d struct<{_MEMBERS}>", options)["d"]
+    j = F.get(inside, F.lit(0))
+    valid = (F.array_size(inside) == 1) & j.isNotNull() & member.isNotNull()
     return dump.select(
         "*",
         F.coalesce(valid, F.lit(False)).alias("valid"),

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from weblex.functions import (
     date_parts_count,
     field_count,
-    hour_of_day,
+    hour_in,
     image_category,
-    is_dotted_quad,
     local_date,
+    log_fields,
+    month_in,
     month_of_year,
     part,
     raw_field,
@@ -29,7 +30,6 @@ from weblex.functions import (
     response_bytes_text,
     status_field,
     status_token,
-    strip_controls,
     third_date_part,
     word_pieces,
 )
@@ -42,6 +42,15 @@ def _count(df: DataFrame, *keys: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def cut_lines(df: DataFrame, *keep: str) -> DataFrame:
+    """``*keep`` and ``fields``, each line split once (null for a null line).
+
+    The array comes out of a generator, below which Spark moves no filter,
+    so what is built on it never splits the line again.
+    """
+    return df.select(*keep, F.explode(F.array(log_fields(F.col(LINE)))).alias("fields"))
+
+
 # ---------------------------------------------------------------- clients
 
 
@@ -51,9 +60,10 @@ def filter_ipv4_requests(df: DataFrame) -> DataFrame:
     Adds ``ip``.  Only the shape is checked: ``999.1.1.1`` passes, host
     names and IPv6 addresses do not.
     """
-    trimmed = strip_controls(F.col(LINE))
-    first = raw_field(trimmed, 1)
-    return df.filter((field_count(trimmed) > 3) & is_dotted_quad(first)).withColumn("ip", first)
+    # Between the control characters at both ends: the address, two fields,
+    # a third space, and anything that isn't a control character after it.
+    request = r"(?s)\A[\x00-\x20]*+([0-9]++\.[0-9]++\.[0-9]++\.[0-9]++) [^ ]*+ [^ ]*+ [\x00-\x20]*+[^\x00-\x20]"
+    return df.withColumn("ip", F.regexp_extract(F.col(LINE), request, 1)).filter(F.col("ip") != "")
 
 
 def ip_count(df: DataFrame) -> DataFrame:
@@ -95,6 +105,14 @@ def status_field_count(df: DataFrame) -> DataFrame:
     return _count(s, "status")
 
 
+def _byte_sum(digits: Column) -> Column:
+    """The sum of numbers given as digits, as decimal(38,0), so it doesn't overflow.
+
+    Numbers of more than 28 digits are no byte counts and add nothing.
+    """
+    return F.coalesce(F.sum(digits.try_cast("decimal(28,0)")), F.lit(0)).cast("decimal(38,0)")
+
+
 def response_bytes_by_status(df: DataFrame) -> DataFrame:
     """Per HTTP status: requests, bytes sent, and requests without a byte count.
 
@@ -104,11 +122,10 @@ def response_bytes_by_status(df: DataFrame) -> DataFrame:
     raw = response_bytes_text(F.col(LINE))
     s = df.select(status_field(F.col(LINE)).alias("status"), raw.alias("_b")).filter(
         F.col("status").isNotNull())
-    numeric = F.coalesce(F.col("_b").rlike(r"\A[0-9]{1,18}\z"), F.lit(False))
+    numeric = F.coalesce(F.col("_b").rlike(r"\A[0-9]+\z"), F.lit(False))
     return s.groupBy("status").agg(
         F.count(F.lit(1)).alias("requests"),
-        F.coalesce(F.sum(F.when(numeric, F.col("_b").cast("bigint"))), F.lit(0))
-        .cast("bigint").alias("bytes"),
+        _byte_sum(F.when(numeric, F.col("_b"))).alias("bytes"),
         F.count_if(~numeric).alias("no_bytes"),
     )
 
@@ -168,12 +185,9 @@ def image_requests_by_month(df: DataFrame) -> DataFrame:
 
 def request_time_buckets(df: DataFrame) -> DataFrame:
     """``line_id, ip, month, hour`` for every row with at least four fields."""
-    return df.filter(field_count(LINE) >= 4).select(
-        "line_id",
-        raw_field(LINE, 1).alias("ip"),
-        month_of_year(LINE).alias("month"),
-        hour_of_day(LINE).alias("hour"),
-    )
+    time = F.get("fields", F.lit(3))
+    return cut_lines(df, "line_id").filter(F.size("fields") >= 4).select(
+        "line_id", F.get("fields", F.lit(0)).alias("ip"), month_in(time).alias("month"), hour_in(time).alias("hour"))
 
 
 def bucket_requests(df: DataFrame, by: str) -> DataFrame:
@@ -249,14 +263,10 @@ def parse_access_log(df: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataF
     :func:`rejected_lines`).  A leading or doubled space shifts the later
     fields; that is kept, as are '' values.
     """
-    return df.filter(field_count(LINE) >= 7).select(
-        *keep,
-        raw_field(LINE, 1).alias("ip"),
-        _cut(raw_field(LINE, 4)).alias("reqTime"),
-        _cut(raw_field(LINE, 6)).alias("reqMethod"),
-        raw_field(LINE, 7).alias("reqURI"),
-        month_of_year(LINE).alias("month"),
-    )
+    ip, time, method, uri = (F.get("fields", F.lit(k - 1)) for k in (1, 4, 6, 7))
+    return cut_lines(df, *keep).filter(F.size("fields") >= 7).select(
+        *keep, ip.alias("ip"), _cut(time).alias("reqTime"), _cut(method).alias("reqMethod"), uri.alias("reqURI"),
+        month_in(time).alias("month"))
 
 
 def parsed_requests(df: DataFrame) -> DataFrame:
@@ -310,12 +320,12 @@ def hourly_bandwidth(df: DataFrame) -> DataFrame:
     """
     t = timed_requests(df.select("line_id", LINE))
     raw = response_bytes_text(F.col(LINE))
-    b = F.when(raw.rlike(r"\A[0-9]{1,18}\z"), raw.cast("bigint"))
-    once = t.select("line_id", F.date_trunc("hour", "instant").alias("hour_start"),
+    b = F.when(raw.rlike(r"\A[0-9]+\z"), raw)
+    once = t.select("line_id", F.window("instant", "1 hour")["start"].alias("hour_start"),
                     b.alias("_bytes")).dropDuplicates(["line_id"])
     return once.groupBy("hour_start").agg(
         F.count(F.lit(1)).alias("requests"),
-        F.coalesce(F.sum("_bytes"), F.lit(0)).cast("bigint").alias("bytes"),
+        _byte_sum(F.col("_bytes")).alias("bytes"),
     )
 
 

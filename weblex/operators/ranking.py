@@ -1,12 +1,4 @@
-"""Competition ranks and top-k with ties, without a single-task window.
-
-A window ordered over a whole table runs in one task.  Here ranks are
-computed over the table of *distinct* ranking values with their
-multiplicities, which is small (a set of counts has at most about
-sqrt(2N) distinct values), and then joined back.  With no grouping, the
-cut is first found with a distributed ``orderBy().limit(k)`` (each task
-keeps its own top k), so only rows that can make the cut are ranked.
-"""
+"""Top-k rows by competition rank, ties at the cut kept."""
 
 from __future__ import annotations
 
@@ -28,26 +20,10 @@ def top_k_with_ties(
 
     The rank is 1 plus the number of rows (within the partition) with a
     larger value, so ties at the cut are all kept.  Rows with a null
-    ``by`` are never ranked.
+    ``by`` are never ranked.  Each task cuts its rows to its own top k
+    before they are shuffled, so what meets in one task is small.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    parts = list(partition_by)
-    ranked = df.filter(F.col(by).isNotNull())
-    if not parts:
-        # Distributed top-k: the k-th largest value is the cut.
-        cut = ranked.select(by).orderBy(F.col(by).desc()).limit(k).select(F.min(by))
-        ranked = ranked.filter(F.col(by) >= cut.scalar())
-    values = ranked.groupBy(*parts, by).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*parts).orderBy(F.col(by).desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    ranks = (
-        values.withColumn(rank_col, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int"))
-        .filter(F.col(rank_col) <= k)
-        .drop("_n")
-    )
-    if not parts:
-        # At most k distinct values survive the cut: a proven bound.
-        ranks = F.broadcast(ranks)
-    return ranked.join(ranks, [*parts, by], "inner")
+    order = Window.partitionBy(*partition_by).orderBy(F.col(by).desc())
+    return df.filter(F.col(by).isNotNull()).withColumn(rank_col, F.rank().over(order)).filter(F.col(rank_col) <= k)

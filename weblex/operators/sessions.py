@@ -5,8 +5,8 @@ follows the client's previous one by more than ``gap_minutes``.
 
 Ordering all of a client's requests in one window would put a busy client
 (a proxy can send a tenth of all traffic) into a single task.  Instead
-requests are ordered only within (client, hour) buckets, which bounds
-every window by one client-hour of rows.  What crosses bucket edges (the
+requests are first counted by second, and ordered only within (client,
+hour) buckets, so that no window has more than 3,600 rows.  What crosses bucket edges (the
 previous request and the current session start) comes from a per-bucket
 summary with one row per active client-hour, carried forward by a window
 over those summaries and joined back.
@@ -21,9 +21,12 @@ from weblex.operators.logs import timed_requests
 
 
 def sessionize(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Tag requests (``ip, instant``) with ``session_start``, their session's first instant."""
+    """``ip, instant, requests, session_start`` for each instant with requests (``ip, instant``).
+
+    ``session_start`` is the first instant of the session.
+    """
     gap_us = gap_minutes * 60 * 1_000_000
-    t = requests.select("ip", "instant").withColumn("_bucket", F.date_trunc("hour", "instant"))
+    t = requests.groupBy("ip", "instant").agg(F.count("*").alias("requests")).withColumn("_bucket", F.date_trunc("hour", "instant"))
     in_bucket = Window.partitionBy("ip", "_bucket").orderBy("instant")
     t = t.withColumn("_prev", F.lag("instant").over(in_bucket))
 
@@ -55,12 +58,10 @@ def sessionize(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
     )
     is_start = F.col("_starts_here") | (
         F.col("_prev").isNull() & F.col("_bucket_start").isNotNull())
-    # A range frame includes rows tied on instant, so every copy of a tied
-    # request sees the start flagged on whichever copy sorted first.
     start_so_far = F.max(F.when(is_start, F.col("instant"))).over(
         in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow))
     return joined.select(
-        "ip", "instant",
+        "ip", "instant", "requests",
         F.coalesce(start_so_far, F.col("_carried_start")).alias("session_start"),
     )
 
@@ -76,7 +77,7 @@ def client_sessions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     tagged = sessionize(once, gap_minutes)
     return tagged.groupBy("ip", "session_start").agg(
         F.max("instant").alias("session_end"),
-        F.count(F.lit(1)).alias("requests"),
+        F.sum("requests").alias("requests"),
     ).select(
         "ip", "session_start", "session_end", "requests",
         ((F.unix_micros("session_end") - F.unix_micros("session_start")) / 1_000_000)

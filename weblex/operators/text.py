@@ -71,12 +71,11 @@ def word_document_frequency(df: DataFrame) -> DataFrame:
 
 def word_bigram_count(df: DataFrame) -> DataFrame:
     """Adjacent lower-cased token pairs within a line: ``first, second, cnt``."""
-    t = F.transform(tokens(F.col(LINE)), lambda x: F.lower(x))
-    pairs = F.arrays_zip(F.slice(t, 1, F.greatest(F.size(t) - 1, F.lit(0))),
-                         F.slice(t, 2, F.greatest(F.size(t) - 1, F.lit(0))))
-    p = df.select(F.explode(F.when(F.size(t) >= 2, pairs)).alias("p")).select(
-        F.col("p.0").alias("first"), F.col("p.1").alias("second")
-    )
+    # Exploded on its own first, the token array is built once for each line.
+    lines = df.select(F.explode(F.array(F.transform(tokens(F.col(LINE)), F.lower))).alias("t"))
+    after = F.greatest(F.array_size("t") - 1, F.lit(0))
+    pairs = F.arrays_zip(F.slice("t", 1, after).alias("first"), F.slice("t", 2, after).alias("second"))
+    p = lines.select(F.inline(pairs))
     return _count(p, "first", "second")
 
 
@@ -124,7 +123,7 @@ def corpus_quality_summary(df: DataFrame) -> DataFrame:
         F.count_if(line == "").alias("empty_lines"),
         F.count_if(blank).alias("blank_lines"),
         F.count_if(line.endswith("\r")).alias("cr_lines"),
-        F.coalesce(F.sum(F.size(tokens(line))), F.lit(0)).cast("bigint").alias("tokens"),
+        F.coalesce(F.sum(F.array_size(tokens(line))), F.lit(0)).cast("bigint").alias("tokens"),
         F.coalesce(F.max(F.length(line)), F.lit(0)).cast("bigint").alias("max_chars"),
     )
 
@@ -147,59 +146,39 @@ def self_vocabulary(df: DataFrame) -> DataFrame:
     return normalize_vocabulary(df.filter(F.col(LINE).isNotNull()), LINE)
 
 
-def _lower_word_counts(df: DataFrame, *keys: str, vocabulary: DataFrame | None = None,
-                       small_vocabulary: bool = True) -> DataFrame:
-    """Lower-cased token counts, optionally restricted to a vocabulary.
-
-    A small vocabulary is broadcast and applied as a semi-join at the
-    scan, before any shuffle.  A large one (derived from the data) is
-    joined after aggregation, so both sides are unique per word.
-    """
-    w = words(df, *keys, lower=True)
-    if vocabulary is None:
-        return _count(w, *keys, "word")
-    vocab = vocabulary.select("word")
-    if small_vocabulary:
-        return _count(w.join(F.broadcast(vocab), "word", "left_semi"), *keys, "word")
-    return _count(w, *keys, "word").join(vocab, "word", "left_semi")
-
-
-def vocabulary_word_count(df: DataFrame, vocabulary: DataFrame, *,
-                          small_vocabulary: bool = True) -> DataFrame:
-    """Occurrences of lower-cased tokens equal to a vocabulary entry: ``word, cnt``.
+def vocabulary_word_count(df: DataFrame, vocabulary: DataFrame, *keys: str) -> DataFrame:
+    """Occurrences of lower-cased tokens equal to a vocabulary entry: ``*keys, word, cnt``.
 
     ``vocabulary`` has a ``word`` column of normalized entries.  Duplicate
     entries never multiply counts (semi-join); unmatched entries give no
-    row; phrases never match a single token.
+    row; phrases never match a single token.  Words are counted before the
+    join, so a frequent word meets it as one row for each of ``keys``, and
+    Spark chooses the join by the size of the vocabulary in bytes.
     """
-    return _lower_word_counts(df, vocabulary=vocabulary, small_vocabulary=small_vocabulary)
+    counts = _count(words(df, *keys, lower=True), *keys, "word")
+    return counts.join(vocabulary.select("word"), "word", "left_semi").select(*keys, "word", "cnt")
 
 
-def vocabulary_word_count_by_work(df: DataFrame, vocabulary: DataFrame, *,
-                                  small_vocabulary: bool = True) -> DataFrame:
+def vocabulary_word_count_by_work(df: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Vocabulary word counts per work: ``work, word, cnt``."""
-    return _lower_word_counts(df, "work", vocabulary=vocabulary,
-                              small_vocabulary=small_vocabulary).select("work", "word", "cnt")
+    return vocabulary_word_count(df, vocabulary, "work")
 
 
-def vocabulary_misses(df: DataFrame, vocabulary: DataFrame, *,
-                      small_vocabulary: bool = True) -> DataFrame:
+def vocabulary_misses(df: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Normalized entries equal to no lower-cased corpus token: ``word``."""
-    matched = _lower_word_counts(df, vocabulary=vocabulary, small_vocabulary=small_vocabulary)
-    return vocabulary.select("word").distinct().join(matched.select("word"), "word", "left_anti")
+    counts = _count(words(df, lower=True), "word")
+    return vocabulary.select("word").distinct().join(counts, "word", "left_anti")
 
 
-def vocabulary_hits_per_list(df: DataFrame, vocab: DataFrame, *,
-                             small_vocabulary: bool = True) -> DataFrame:
+def vocabulary_hits_per_list(df: DataFrame, vocab: DataFrame) -> DataFrame:
     """Per list: distinct entries, entries matched, and token hits.
 
     ``vocab`` is the raw table (``list_name, entry``).  Hits count each
     token occurrence once per list holding it.
     """
     per_list = normalize_vocabulary(vocab, "entry", "list_name")
-    matched = _lower_word_counts(df, vocabulary=per_list, small_vocabulary=small_vocabulary)
-    m = matched.join(F.broadcast(per_list) if small_vocabulary else per_list, "word")
-    hits = m.groupBy("list_name").agg(
+    counts = _count(words(df, lower=True), "word")
+    hits = counts.join(per_list, "word").groupBy("list_name").agg(
         F.count(F.lit(1)).alias("matched"), F.sum("cnt").cast("bigint").alias("hits")
     )
     entries = per_list.groupBy("list_name").agg(F.count(F.lit(1)).alias("entries"))

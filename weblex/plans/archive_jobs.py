@@ -10,17 +10,17 @@ from weblex.sources.sequence_files import (
     sequence_file_to_text,
     text_to_sequence_file,
 )
-from weblex.sources.text_files import read_lines
 
 
 def archive_text(spark: SparkSession, src: str, dst: str | None = None, *,
-                 codec: str | None = None) -> DataFrame:
+                 codec: str | None = None, line_end: str | None = None) -> DataFrame:
     """Archive the text files at ``src`` (folder or glob) keyed by byte offset.
 
+    LF, CR and CRLF end a line unless ``line_end`` names what does.
     Returns the archive read back as ``offset, line``.
     """
     out = dst or fresh_path(spark, "sequence_archive")
-    text_to_sequence_file(spark, src, out, codec=codec)
+    text_to_sequence_file(spark, src, out, codec=codec, line_end=line_end)
     return read_sequence_file(spark, out)
 
 
@@ -28,4 +28,4 @@ def export_archive(spark: SparkSession, src: str, dst: str | None = None) -> Dat
     """Write each record of the archive at ``src`` as ``offset<TAB>line``; returns ``text``."""
     out = dst or fresh_path(spark, "archive_text")
     sequence_file_to_text(spark, src, out)
-    return read_lines(spark, out).withColumnRenamed("line", "text")
+    return spark.read.text(out, lineSep="\n").withColumnRenamed("value", "text")

@@ -67,9 +67,12 @@ def export_collections_to_json(spark: SparkSession, tables_dir: str,
     """
     out = out_dir or fresh_path(spark, "collections_json")
     d = docs.all_collection_documents(_log(spark, tables_dir))
-    d.select("collection", docs.request_document().alias("value")).hint(
-        "rebalance", "collection").write.mode("errorifexists").partitionBy("collection").text(out)
-    return spark.read.text(out).select("collection", F.col("value").alias("doc"))
+    (d.select("collection", docs.request_document().alias("value"))
+     .write.mode("errorifexists").option("maxRecordsPerFile", DEFAULT_BATCH_SIZE).partitionBy("collection").text(out))
+    rows = spark.read.text(out, lineSep="\n")
+    if "collection" not in rows.columns:  # an empty log has no folder
+        rows = rows.withColumn("collection", F.lit(None).cast("string"))
+    return rows.select("collection", F.col("value").alias("doc"))
 
 
 def request_documents_json(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,20 +17,19 @@ from weblex.sources.document_store import (
     load_requests,
     load_requests_by_month,
 )
-from weblex.sources.reports import read_counts, write_bucketed_counts, write_counts
+from weblex.sources.reports import read_bucketed_counts, read_counts, write_bucketed_counts, write_counts
 from weblex.sources.sequence_files import (
     sequence_file_to_text,
     text_to_compressed_sequence_file,
     text_to_sequence_file,
 )
-from weblex.sources.tables import spread_small_scan
 from weblex.sources.text_files import read_lines, read_vocabulary
 
 REJECTED = "_rejected"
 
 
 def _lines(spark: SparkSession, src: str) -> DataFrame:
-    return spread_small_scan(read_lines(spark, src))
+    return read_lines(spark, src)
 
 
 def word_count(spark: SparkSession, src: str, dst: str, *, single_file: bool = False
@@ -53,9 +52,7 @@ def vocabulary_word_count(spark: SparkSession, src: str, dst: str,
                           single_file: bool = False) -> DataFrame:
     """Counts of lower-cased words found in vocabulary files (the corpus itself by default)."""
     corpus = _lines(spark, src)
-    vocab = read_vocabulary(spark, vocabulary or src)
-    small = vocabulary is not None
-    counts = text.vocabulary_word_count(corpus, vocab, small_vocabulary=small)
+    counts = text.vocabulary_word_count(corpus, read_vocabulary(spark, vocabulary or src))
     write_counts(counts, dst, "word", single_file=single_file)
     return read_counts(spark, dst, "word")
 
@@ -87,7 +84,7 @@ def _bucket_report(spark: SparkSession, src: str, dst: str, bucket: str) -> Data
         .withColumnRenamed("count", "cnt")
     write_bucketed_counts(counts, dst, bucket)
     logs.rejected_lines(lines, (bucket,), keep=()).write.parquet(f"{dst}/{REJECTED}")
-    return read_counts(spark, dst, "ip")
+    return read_bucketed_counts(spark, dst, bucket)
 
 
 def month_log(spark: SparkSession, src: str, dst: str) -> DataFrame:

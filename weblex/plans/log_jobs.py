@@ -8,11 +8,10 @@ ignored by readers of the report) instead of failing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weblex.operators import logs, sketches
 from weblex.session import fresh_path
-from weblex.sources.reports import read_counts, write_bucketed_counts, write_counts
+from weblex.sources.reports import read_bucketed_counts, read_counts, write_bucketed_counts, write_counts
 from weblex.sources.tables import read_table
 
 REJECTED = "_rejected"
@@ -55,8 +54,7 @@ def _bucket_report(spark: SparkSession, tables_dir: str, out_dir: str | None, bu
     counts = logs.ip_count_by_month(source) if bucket == "month" else logs.ip_count_by_hour(source)
     write_bucketed_counts(counts, out, bucket, single_file_per_bucket=single_file_per_bucket)
     write_rejected(source, f"{out}/{REJECTED}", (bucket,))
-    back = read_counts(spark, out, "ip")
-    return back.select(F.col(bucket).cast("int").alias(bucket), "ip", "cnt")
+    return read_bucketed_counts(spark, out, bucket)
 
 
 def monthly_ip_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None, *,

@@ -19,5 +19,5 @@ s AS (
               THEN regexp_extract(line, '^[^"]*"[^"]*" [0-9]{3} ([^ ]*)', 1) END AS b
   FROM l WHERE len(f) >= 5)
 SELECT date_trunc('hour', instant) AS hour_start, count(*)::BIGINT AS requests,
-       coalesce(sum(CASE WHEN regexp_full_match(b, '[0-9]{1,18}') THEN CAST(b AS BIGINT) END), 0)::BIGINT AS bytes
+       coalesce(sum(CASE WHEN regexp_full_match(b, '[0-9]+') THEN TRY_CAST(b AS DECIMAL(28,0)) END), 0)::DECIMAL(38,0) AS bytes
 FROM s WHERE instant IS NOT NULL GROUP BY date_trunc('hour', instant)

@@ -5,6 +5,6 @@ WITH s AS (
               THEN regexp_extract(line, '^[^"]*"[^"]*" [0-9]{3} ([^ ]*)', 1) END AS b
   FROM access_log WHERE line IS NOT NULL AND regexp_matches(line, '^[^"]*"[^"]*" [0-9]{3}( |$)'))
 SELECT status, count(*)::BIGINT AS requests,
-       coalesce(sum(CASE WHEN regexp_full_match(b, '[0-9]{1,18}') THEN CAST(b AS BIGINT) END), 0)::BIGINT AS bytes,
-       count(*) FILTER (WHERE b IS NULL OR NOT regexp_full_match(b, '[0-9]{1,18}'))::BIGINT AS no_bytes
+       coalesce(sum(CASE WHEN regexp_full_match(b, '[0-9]+') THEN TRY_CAST(b AS DECIMAL(28,0)) END), 0)::DECIMAL(38,0) AS bytes,
+       count(*) FILTER (WHERE b IS NULL OR NOT regexp_full_match(b, '[0-9]+'))::BIGINT AS no_bytes
 FROM s GROUP BY status

@@ -9,19 +9,13 @@ from weblex.session import fresh_path
 from weblex.sources.reports import read_counts, write_counts
 from weblex.sources.tables import read_table
 
-# Vocabularies up to this many distinct entries are broadcast to every
-# task; larger ones are joined after aggregation instead.
-BROADCAST_VOCABULARY_ROWS = 1_000_000
-
 
 def _corpus(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
     return read_table(spark, tables_dir, "corpus_lines", [*cols, "line"])
 
 
-def _vocabulary(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, bool]:
-    vocab = text.normalize_vocabulary(read_table(spark, tables_dir, "vocabulary", ["entry"]))
-    small = vocab.limit(BROADCAST_VOCABULARY_ROWS + 1).count() <= BROADCAST_VOCABULARY_ROWS
-    return vocab, small
+def _vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return text.normalize_vocabulary(read_table(spark, tables_dir, "vocabulary", ["entry"]))
 
 
 def _report(spark: SparkSession, counts: DataFrame, name: str, out_dir: str | None,
@@ -49,27 +43,23 @@ def vocabulary_word_count_report(spark: SparkSession, tables_dir: str,
                                  out_dir: str | None = None, *,
                                  single_file: bool = False) -> DataFrame:
     """Count lower-cased tokens found in the vocabulary lists into a sorted report."""
-    vocab, small = _vocabulary(spark, tables_dir)
-    counts = text.vocabulary_word_count(_corpus(spark, tables_dir), vocab, small_vocabulary=small)
+    vocab = _vocabulary(spark, tables_dir)
+    counts = text.vocabulary_word_count(_corpus(spark, tables_dir), vocab)
     return _report(spark, counts, "vocabulary_word_count_report", out_dir, single_file)
 
 
 def self_vocabulary_word_count_report(spark: SparkSession, tables_dir: str,
                                       out_dir: str | None = None, *,
                                       single_file: bool = False) -> DataFrame:
-    """The corpus as its own vocabulary: count tokens that also stand alone as a line.
-
-    The vocabulary grows with the corpus, so it is never broadcast.
-    """
+    """The corpus as its own vocabulary: count tokens that also stand alone as a line."""
     corpus = _corpus(spark, tables_dir)
-    counts = text.vocabulary_word_count(corpus, text.self_vocabulary(corpus),
-                                        small_vocabulary=False)
+    counts = text.vocabulary_word_count(corpus, text.self_vocabulary(corpus))
     return _report(spark, counts, "self_vocabulary_word_count_report", out_dir, single_file)
 
 
 def normalized_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All vocabulary lists as one clean set of entries: ``word``."""
-    return text.normalize_vocabulary(read_table(spark, tables_dir, "vocabulary", ["entry"]))
+    return _vocabulary(spark, tables_dir)
 
 
 def corpus_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,22 +94,20 @@ def tfidf_top_words_per_work(spark: SparkSession, tables_dir: str, k: int = 10)
 
 def vocabulary_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalized vocabulary entries that match no corpus word."""
-    vocab, small = _vocabulary(spark, tables_dir)
-    return text.vocabulary_misses(_corpus(spark, tables_dir), vocab, small_vocabulary=small)
+    vocab = _vocabulary(spark, tables_dir)
+    return text.vocabulary_misses(_corpus(spark, tables_dir), vocab)
 
 
 def vocabulary_word_count_by_work(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vocabulary word counts per work."""
-    vocab, small = _vocabulary(spark, tables_dir)
-    return text.vocabulary_word_count_by_work(_corpus(spark, tables_dir, "work"), vocab,
-                                              small_vocabulary=small)
+    vocab = _vocabulary(spark, tables_dir)
+    return text.vocabulary_word_count_by_work(_corpus(spark, tables_dir, "work"), vocab)
 
 
 def vocabulary_hits_per_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vocabulary list: entries, entries matched and token hits."""
     raw = read_table(spark, tables_dir, "vocabulary", ["list_name", "entry"])
-    _, small = _vocabulary(spark, tables_dir)
-    return text.vocabulary_hits_per_list(_corpus(spark, tables_dir), raw, small_vocabulary=small)
+    return text.vocabulary_hits_per_list(_corpus(spark, tables_dir), raw)
 
 
 def distinct_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,16 +59,14 @@ class JsonCollectionStore:
 
     def append(self, docs: DataFrame, *, batch_size: int = DEFAULT_BATCH_SIZE,
                run_id: str | None = None) -> str:
-        """Append ``docs`` (a ``collection`` column plus fields); returns the run id."""
+        """Append ``docs`` (a ``collection`` column plus fields); returns the run id.
+
+        Each task writes its own rows, a file at a time for each collection:
+        nothing is shuffled, and a busy collection has many writers.
+        """
         run = run_id or new_run_id()
         (
-            # Rebalance by collection: each task then writes few collections,
-            # a busy collection is split by adaptive execution, and files
-            # stay near the batch size instead of one small file per task
-            # and collection.
-            docs.select("collection", *self.fields)
-            .hint("rebalance", "collection")
-            .withColumn("load", F.lit(run))
+            docs.select("collection", *self.fields, F.lit(run).alias("load"))
             .write.mode("append")
             .option("maxRecordsPerFile", batch_size)
             .partitionBy("collection", "load")

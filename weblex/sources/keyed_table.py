@@ -1,11 +1,10 @@
 """A Parquet table kept at one row per key, updated by merges.
 
-Each merge writes a complete new version folder (``v=000001-<id>``, ...)
-and then a commit marker; readers take the newest committed version, so a
-merge that dies half-way leaves the previous version in force and can be
-rerun.  A merge replaces the rows whose key appears in the update and
-inserts the new keys: rerunning it, or merging the same rows again in any
-split or order, leaves the same final table.
+Rows of a key never change once stored.  Each merge writes the rows of new
+keys to a version folder of its own (``v=000001-<id>``, ...) and then a
+commit marker; the table is all committed folders together.  A merge that
+dies half-way leaves nothing behind that counts and can be rerun; rerunning
+one, or merging the same rows again in any split or order, writes no row.
 """
 
 from __future__ import annotations
@@ -41,22 +40,22 @@ class KeyedTable:
         versions = self._versions()
         if not versions:
             return None
-        return self.spark.read.parquet(f"{self.root}/{versions[-1][1]}")
+        return self.spark.read.parquet(*(f"{self.root}/{name}" for _, name in versions))
 
     def merge(self, updates: DataFrame) -> int:
-        """Upsert ``updates`` by key; returns the new version number.
+        """Store the rows of ``updates`` whose key is new; returns the version number.
 
         Updates are deduplicated by key first (identical replays collapse).
-        The old version is anti-joined on the key, a shuffle on a unique
-        key, so no key is hot.
+        Of the rows stored already only the keys are read.
         """
         fresh = updates.dropDuplicates(self.keys)
-        current = self.read()
-        merged = fresh if current is None else current.join(
-            fresh.select(*self.keys), self.keys, "left_anti").unionByName(fresh)
-        v = (self.current_version() or 0) + 1
+        current, version = self.read(), self.current_version() or 0
+        if current is not None:
+            fresh = fresh.join(current.select(*self.keys), self.keys, "left_anti")
         # A fresh folder per attempt: a crashed attempt is never overwritten.
-        path = f"{self.root}/v={v:06d}-{uuid.uuid4().hex[:8]}"
-        merged.write.mode("errorifexists").parquet(path)
+        path = f"{self.root}/v={version + 1:06d}-{uuid.uuid4().hex[:8]}"
+        fresh.select(*updates.columns).write.mode("errorifexists").parquet(path)
+        if current is not None and self.spark.read.parquet(path).isEmpty():
+            return version
         fs.write_marker(self.spark, f"{path}/{_COMMIT}")
-        return v
+        return version + 1

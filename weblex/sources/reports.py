@@ -61,12 +61,23 @@ def write_bucketed_counts(
 
 
 def read_counts(spark: SparkSession, path: str, key: str, value: str = "cnt") -> DataFrame:
-    """Read a report back as ``key, value`` (bigint); the count follows the last tab."""
-    raw = spark.read.text(path)
-    pattern = r"\A(.*)\t(-?[0-9]+)\z"
+    """Read a report back as ``key, value`` (bigint); the count follows the last tab.
+
+    Lines end at line feeds alone, so keys may hold any other character.
+    """
+    raw = spark.read.text(path, lineSep="\n")
+    pattern = r"(?s)\A(.*)\t(-?[0-9]+)\z"
     cols = [c for c in raw.columns if c != "value"]
     return raw.select(
         *cols,
         F.regexp_extract("value", pattern, 1).alias(key),
         F.regexp_extract("value", pattern, 2).try_cast("bigint").alias(value),
     )
+
+
+def read_bucketed_counts(spark: SparkSession, path: str, bucket: str, key: str = "ip") -> DataFrame:
+    """Read a bucketed report back as ``bucket`` (int), ``key`` and ``cnt``; it may have no bucket."""
+    rows = read_counts(spark, path, key)
+    if bucket not in rows.columns:
+        rows = rows.withColumn(bucket, F.lit(None))
+    return rows.select(F.col(bucket).cast("int").alias(bucket), key, "cnt")

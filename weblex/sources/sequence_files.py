@@ -12,11 +12,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weblex.sources.text_files import LONG_WRITABLE, TEXT, TEXT_INPUT_FORMAT
+from weblex.session import fresh_path
+from weblex.sources.text_files import (
+    LONG_WRITABLE,
+    TEXT,
+    TEXT_INPUT_FORMAT,
+    hadoop_io,
+    read_offset_lines,
+    write_offset_lines,
+)
 
 SEQUENCE_OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
 SEQUENCE_INPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat"
-TEXT_OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.TextOutputFormat"
 CODECS = {
     "snappy": "org.apache.hadoop.io.compress.SnappyCodec",
     "gzip": "org.apache.hadoop.io.compress.GzipCodec",
@@ -24,30 +31,19 @@ CODECS = {
 }
 
 
-def _hadoop(spark: SparkSession):
-    """The JVM handles for Hadoop pair-RDD I/O: a copy of the Hadoop
-    configuration and a class loader function."""
-    sc = spark.sparkContext
-    jvm = sc._jvm
-    conf = jvm.org.apache.hadoop.conf.Configuration(sc._jsc.hadoopConfiguration())
-
-    def cls(name: str):
-        """The Java class of that name, for Hadoop's typed I/O calls."""
-        loader = jvm.java.lang.Thread.currentThread().getContextClassLoader()
-        return jvm.java.lang.Class.forName(name, True, loader)
-
-    return sc._jsc, conf, cls
-
-
 def text_to_sequence_file(spark: SparkSession, src: str, dst: str, *,
-                          codec: str | None = None, compression_type: str = "BLOCK") -> None:
+                          codec: str | None = None, compression_type: str = "BLOCK",
+                          line_end: str | None = None) -> None:
     """Convert text under ``src`` into a SequenceFile archive at ``dst``.
 
     Map-only: one archive file per input split, no shuffle.  ``codec``
     (``'snappy'``, ``'gzip'`` or ``'deflate'``) compresses with the given
-    type (``BLOCK`` or ``RECORD``).  Fails if ``dst`` exists.
+    type (``BLOCK`` or ``RECORD``).  LF, CR and CRLF end a line unless
+    ``line_end`` names what does.  Fails if ``dst`` exists.
     """
-    jsc, conf, cls = _hadoop(spark)
+    jsc, conf, cls = hadoop_io(spark)
+    if line_end:
+        conf.set("textinputformat.record.delimiter", line_end)
     if codec:
         conf.set("mapreduce.output.fileoutputformat.compress", "true")
         conf.set("mapreduce.output.fileoutputformat.compress.codec", CODECS[codec])
@@ -66,21 +62,19 @@ def text_to_compressed_sequence_file(spark: SparkSession, src: str, dst: str, *,
 
 
 def read_sequence_file(spark: SparkSession, path: str) -> DataFrame:
-    """Records of a (plain or compressed) ``LongWritable, Text`` archive: ``offset, line``."""
-    rdd = spark.sparkContext.sequenceFile(path, LONG_WRITABLE, TEXT)
-    return spark.createDataFrame(rdd, "offset bigint, line string")
+    """Records of a (plain or compressed) ``LongWritable, Text`` archive: ``offset, line``.
+
+    They are exported as text first, so no record passes through Python.
+    """
+    out = fresh_path(spark, "archive-lines")
+    sequence_file_to_text(spark, path, out)
+    return read_offset_lines(spark, out)
 
 
 def sequence_file_to_text(spark: SparkSession, src: str, dst: str) -> None:
     """Write each archive record as ``offset<TAB>line`` text, unquoted and untrimmed.
 
-    Map-only and inside the JVM: Hadoop's sequence-file reader (codec and
-    types from each file's header) feeds its text writer, which writes the
-    key, a tab and the value as they are.  Fails if ``dst`` exists.
+    Map-only and inside the JVM; codec and types come from each file's
+    header.  Fails if ``dst`` exists.
     """
-    jsc, conf, cls = _hadoop(spark)
-    conf.set("mapreduce.output.fileoutputformat.compress", "false")
-    pairs = jsc.newAPIHadoopFile(src, cls(SEQUENCE_INPUT_FORMAT), cls(LONG_WRITABLE), cls(TEXT),
-                                 conf)
-    pairs.saveAsNewAPIHadoopFile(dst, cls(LONG_WRITABLE), cls(TEXT), cls(TEXT_OUTPUT_FORMAT),
-                                 conf)
+    write_offset_lines(spark, src, dst, SEQUENCE_INPUT_FORMAT)

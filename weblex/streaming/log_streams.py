@@ -108,7 +108,9 @@ def streaming_hourly_request_windows(spark: SparkSession, tables_dir: str,
 
     By default every window stays open: replays are removed by line_id
     in operator state and each micro-batch writes the windows it changed,
-    so the final state is exact whatever order rows arrive in.
+    so the final state is exact whatever order rows arrive in.  Beside it,
+    ``finished_windows`` gets each window once it is over, see
+    :func:`emit_finished_windows`.
 
     With ``emit_final=True`` a watermark of ``MAX_LATENESS_HOURS`` on the
     request instant closes windows: each window is written once, when it
@@ -138,8 +140,27 @@ def streaming_hourly_request_windows(spark: SparkSession, tables_dir: str,
     def flatten(df: DataFrame) -> DataFrame:
         return df.select(F.col("w.start").alias("window_start"), F.col("count").alias("cnt"))
 
-    return _counts(spark, tables_dir, base, source, max_files_per_trigger,
-                   "streaming_hourly_request_windows", build, ["window_start"], transform=flatten)
+    windows = _counts(spark, tables_dir, base, source, max_files_per_trigger,
+                      "streaming_hourly_request_windows", build, ["window_start"], transform=flatten)
+    arrivals = _source(spark, tables_dir, source, max_files_per_trigger).agg(F.max("received_at").alias("latest"))
+    run_counts(arrivals, f"{base}/arrivals", f"{base}/_checkpoint/arrivals").awaitTermination()
+    emit_finished_windows(spark, windows, spark.read.parquet(f"{base}/arrivals"), f"{base}/finished_windows")
+    return windows
+
+
+def emit_finished_windows(spark: SparkSession, windows: DataFrame, arrivals: DataFrame, path: str) -> None:
+    """Append to ``path`` the windows that can hardly change any more.
+
+    That is so once some row arrived ``MAX_LATENESS_HOURS`` or more after
+    the end of a window.  A window that is there already is written again
+    only if its count has changed since.
+    """
+    latest = arrivals.agg(F.max("latest")).first()[0]
+    finished = windows.filter(F.col("window_start") + F.expr(f"INTERVAL {MAX_LATENESS_HOURS + 1} HOURS") <= F.lit(latest))
+    if fs.exists(spark, path):
+        finished = finished.join(spark.read.parquet(path), ["window_start", "cnt"], "left_anti")
+    if not finished.isEmpty():
+        finished.write.mode("append").parquet(path)
 
 
 def streaming_dedup_replays(spark: SparkSession, tables_dir: str, out_dir: str | None = None, *,
