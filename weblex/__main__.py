@@ -1,8 +1,10 @@
 """Command line: ``python -m weblex JOB INPUT OUTPUT [ARGUMENT]``.
 
 Jobs: word-count, long-word-count, vocabulary-word-count (ARGUMENT: vocabulary
-files, default the input itself), ip-count, status-count (ARGUMENT: code,
-default 200), image-count (no OUTPUT), month-log, time-log, sequence-file,
+files, default the input itself), ip-count, status-count (ARGUMENTS: code,
+default 200, and ``field`` for the status after the quoted request instead of
+the classic rule), all-reports (ARGUMENT ``strict``: fail on malformed lines),
+image-count (no OUTPUT), month-log, time-log, sequence-file,
 compressed-sequence-file, sequence-file-to-text, access-log-load,
 month-log-load (OUTPUT: store folder).
 """
@@ -21,7 +23,9 @@ JOBS = {
     "vocabulary-word-count": lambda s, a: file_jobs.vocabulary_word_count(
         s, a[0], a[1], a[2] if len(a) > 2 else None),
     "ip-count": lambda s, a: file_jobs.ip_count(s, a[0], a[1]),
-    "status-count": lambda s, a: file_jobs.status_count(s, a[0], a[1], a[2] if len(a) > 2 else "200"),
+    "status-count": lambda s, a: file_jobs.status_count(
+        s, a[0], a[1], a[2] if len(a) > 2 else "200", mode=a[3] if len(a) > 3 else "token"),
+    "all-reports": lambda s, a: file_jobs.all_reports(s, a[0], a[1], strict=a[2:] == ["strict"]),
     "image-count": lambda s, a: file_jobs.image_count(s, a[0]).show(),
     "month-log": lambda s, a: file_jobs.month_log(s, a[0], a[1]),
     "time-log": lambda s, a: file_jobs.time_log(s, a[0], a[1]),

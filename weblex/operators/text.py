@@ -9,7 +9,7 @@ pre-summed row, never as a third of the table in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weblex.functions import CONTROL_CHARS, strip_controls, tokens
@@ -79,8 +79,8 @@ def word_bigram_count(df: DataFrame) -> DataFrame:
     return _count(p, "first", "second")
 
 
-def tfidf_top_words_per_work(df: DataFrame, k: int = 10) -> DataFrame:
-    """Per work, the ``k`` lower-cased words with highest tf-idf, ties kept.
+def _tfidf(df: DataFrame) -> DataFrame:
+    """``work, word, score`` for each lower-cased word of a work.
 
     tf = occurrences in the work / tokens of the work; df = works holding
     the word; N = works with a token; score = tf * ln(N / df).
@@ -89,7 +89,7 @@ def tfidf_top_words_per_work(df: DataFrame, k: int = 10) -> DataFrame:
     work_tokens = tf.groupBy("work").agg(F.sum("cnt").alias("_work_tokens"))
     doc_freq = tf.groupBy("word").agg(F.count(F.lit(1)).alias("_df"))
     n_works = work_tokens.select(F.count(F.lit(1))).scalar()
-    scored = (
+    return (
         tf.join(work_tokens, "work")
         .join(doc_freq, "word")
         .select(
@@ -98,7 +98,11 @@ def tfidf_top_words_per_work(df: DataFrame, k: int = 10) -> DataFrame:
             ((F.col("cnt") / F.col("_work_tokens")) * F.ln(n_works / F.col("_df"))).alias("score"),
         )
     )
-    ranked = top_k_with_ties(scored, k, "score", partition_by=["work"])
+
+
+def tfidf_top_words_per_work(df: DataFrame, k: int = 10) -> DataFrame:
+    """Per work, the ``k`` lower-cased words with highest tf-idf, ties kept."""
+    ranked = top_k_with_ties(_tfidf(df), k, "score", partition_by=["work"])
     return ranked.select("work", "word", "score", "rnk")
 
 
@@ -188,3 +192,52 @@ def vocabulary_hits_per_list(df: DataFrame, vocab: DataFrame) -> DataFrame:
         F.coalesce("matched", F.lit(0)).cast("bigint").alias("matched"),
         F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"),
     )
+
+
+def vocabulary_phrase_count(df: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Occurrences of vocabulary entries of two or more tokens: ``phrase, cnt``.
+
+    ``vocab`` is the raw table (``entry``).  A phrase occurs where its tokens
+    follow each other in a line, whatever stands between them; overlapping
+    occurrences all count.  Lines are cut into runs as long as some phrase.
+    """
+    phrases = vocab.select(F.explode(F.array(F.transform(tokens(F.col("entry")), F.lower))).alias("t")).filter(F.size("t") >= 2)
+    phrases = phrases.select(F.size("t").alias("n"), F.array_join("t", " ").alias("phrase")).distinct()
+    lengths = sorted(r.n for r in phrases.select("n").distinct().collect())
+    lines = df.select(F.explode(F.array(F.transform(tokens(F.col(LINE)), F.lower))).alias("t"))
+
+    def runs(n: int) -> Column:
+        starts = F.when(F.size("t") >= n, F.sequence(F.lit(1), F.size("t") - n + 1))
+        return F.coalesce(F.transform(starts, lambda i: F.array_join(F.slice("t", i, F.lit(n)), " ")), F.array().cast("array<string>"))
+
+    every = F.flatten(F.array(*map(runs, lengths))) if lengths else F.array().cast("array<string>")
+    return _count(lines.select(F.explode(every).alias("phrase")), "phrase").join(phrases.select("phrase"), "phrase", "left_semi")
+
+
+def inverted_word_index(df: DataFrame) -> DataFrame:
+    """Where each lower-cased word stands: ``word, work, cnt, line_nos`` (ascending)."""
+    lines = _count(words(df, "work", "line_no", lower=True), "word", "work", "line_no")
+    return lines.groupBy("word", "work").agg(
+        F.sum("cnt").alias("cnt"), F.sort_array(F.collect_list("line_no")).alias("line_nos"))
+
+
+def similar_works(df: DataFrame, k: int = 5) -> DataFrame:
+    """Per work the ``k`` works nearest in vocabulary: ``work, other_work, similarity, rnk``.
+
+    The similarity is the cosine of the works' tf-idf weights.  Words of all
+    works weigh nothing and are left out before works are paired by the words
+    that they share; each pair is summed once, for both ways.
+    Similarities that differ by rounding alone share a rank.
+    """
+    weights = _tfidf(df).filter(F.col("score") > 0)
+    length = weights.groupBy("work").agg(F.sqrt(F.sum(F.col("score") * F.col("score"))).alias("length"))
+    a = weights.select("word", "work", F.col("score").alias("a"))
+    b = weights.select("word", F.col("work").alias("other_work"), F.col("score").alias("b"))
+    pairs = a.join(b, "word").filter("work < other_work").groupBy("work", "other_work").agg(F.sum(F.col("a") * F.col("b")).alias("dot"))
+    pairs = (pairs.join(length, "work").withColumnRenamed("length", "l1")
+             .join(length.withColumnRenamed("work", "other_work"), "other_work")
+             .withColumn("similarity", F.col("dot") / (F.col("l1") * F.col("length"))))
+    ways = pairs.select(F.explode(F.array(F.struct("work", "other_work"), F.struct(
+        F.col("other_work").alias("work"), F.col("work").alias("other_work")))).alias("p"), "similarity")
+    ranked = ways.select("p.*", "similarity", F.round("similarity", 12).alias("_rounded"))
+    return top_k_with_ties(ranked, k, "_rounded", partition_by=["work"]).drop("_rounded")

@@ -8,9 +8,11 @@ reachable from the command line, see ``weblex.__main__``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weblex.operators import documents as docs
 from weblex.operators import logs, text
+from weblex.plans.log_jobs import write_reports
 from weblex.sources.document_store import (
     DEFAULT_BATCH_SIZE,
     JsonCollectionStore,
@@ -73,6 +75,12 @@ def status_count(spark: SparkSession, src: str, dst: str, code: str = "200", *,
     return read_counts(spark, dst, "status")
 
 
+def all_reports(spark: SparkSession, src: str, dst: str, *, strict: bool = False) -> DataFrame:
+    """Every count report of the log at once; see :func:`weblex.plans.log_jobs.write_reports`."""
+    lines = _lines(spark, src).select(F.monotonically_increasing_id().alias("line_id"), "line")
+    return write_reports(spark, lines, dst, strict=strict)
+
+
 def image_count(spark: SparkSession, src: str) -> DataFrame:
     """The jpg, gif and other request counts (three rows)."""
     return logs.image_request_count(_lines(spark, src))

@@ -7,14 +7,18 @@ ignored by readers of the report) instead of failing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
 
-from weblex.operators import logs, sketches
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from weblex.operators import logs, requests, sketches, visits
 from weblex.session import fresh_path
 from weblex.sources.reports import read_bucketed_counts, read_counts, write_bucketed_counts, write_counts
 from weblex.sources.tables import read_table
 
 REJECTED = "_rejected"
+QUARANTINE = "_quarantine"
 
 
 def _log(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
@@ -230,3 +234,57 @@ def client_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30)
     """Client sessions split at gaps over ``gap_minutes`` minutes."""
     from weblex.operators.sessions import client_sessions as sessions
     return sessions(_log(spark, tables_dir, "line_id"), gap_minutes)
+
+
+def client_retention_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the clients first seen in a month, how many are back in each later one."""
+    return visits.client_retention_by_month(_log(spark, tables_dir))
+
+
+def client_peak_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most requests that each client made within any 60 seconds."""
+    return visits.client_peak_minute(_log(spark, tables_dir, "line_id"))
+
+
+def typed_request_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all lines in a common format as typed requests, by UTC date; return the table.
+
+    Lines in no common format go to ``_quarantine`` with their line_id.
+    """
+    out = out_dir or fresh_path(spark, "typed-requests")
+    rows = requests.typed_requests(_log(spark, tables_dir, "line_id"))
+    rows.filter("request is null").select("line_id", "line").write.mode("errorifexists").parquet(f"{out}/{QUARANTINE}")
+    found = rows.filter("request is not null").select("line_id", "request.*")
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("requested_at") / 86400).cast("int"))
+    found.withColumn("day", day).hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(out)
+    return spark.read.schema(found.schema).parquet(out).select(*found.columns)
+
+
+def access_log_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None, *, strict: bool = False) -> DataFrame:
+    """All count reports of the log in one run: ``report, key, cnt``."""
+    out = out_dir or fresh_path(spark, "log-reports")
+    return write_reports(spark, _log(spark, tables_dir, "line_id"), out, strict=strict)
+
+
+def write_reports(spark: SparkSession, log: DataFrame, out: str, *, strict: bool = False) -> DataFrame:
+    """Write every count of ``log`` (``line_id``, ``line``) as ``key<TAB>cnt``, a folder for each report.
+
+    ``status`` follows the classic rule and ``status_field`` the corrected
+    one.  Rejected lines are written to ``_rejected`` with a reason.  With
+    ``strict`` the first of them ends the run before any report is written.
+    """
+    jobs = ("status", "month", "hour")
+    if strict and (bad := logs.rejected_lines(log, jobs).first()):
+        raise ValueError(f"the {bad['job']} report can't use line {bad['line_id']}: {bad['reason']}: {bad['line']!r}")
+
+    def of(name: Column, counts: DataFrame, key: str) -> DataFrame:
+        return counts.select(name.alias("report"), F.col(key).alias("key"), "cnt")
+
+    reports = [
+        of(F.lit("ip"), logs.ip_count(log), "ip"), of(F.lit("status"), logs.status_count(log), "status"),
+        of(F.lit("status_field"), logs.status_field_count(log), "status"), of(F.lit("image"), logs.image_request_count(log), "category"),
+        of(F.format_string("month_%02d", "month"), logs.ip_count_by_month(log), "ip"),
+        of(F.format_string("hour_%02d", "hour"), logs.ip_count_by_hour(log), "ip")]
+    write_bucketed_counts(reduce(DataFrame.union, reports), out, "report", "key")
+    write_rejected(log, f"{out}/{REJECTED}", jobs)
+    return read_counts(spark, out, "key").select("report", "key", "cnt")

@@ -128,3 +128,26 @@ def approx_distinct_word_count(spark: SparkSession, tables_dir: str) -> DataFram
 def approx_top_words(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     """Words holding at least ``share`` of all token occurrences."""
     return sketches.approx_top_words(_corpus(spark, tables_dir), share)
+
+
+def vocabulary_phrase_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of vocabulary entries of several words, such as ``of the``."""
+    return text.vocabulary_phrase_count(
+        _corpus(spark, tables_dir), read_table(spark, tables_dir, "vocabulary", ["entry"]))
+
+
+def inverted_word_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write an index of where each word stands, and return it.
+
+    Its files are ranges of words, sorted, so a reader that filters on
+    ``word`` skips all but the part that can hold it.
+    """
+    out = out_dir or fresh_path(spark, "word-index")
+    index = text.inverted_word_index(_corpus(spark, tables_dir, "work", "line_no"))
+    index.orderBy("word", "work").write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
+def similar_works(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """For each work, the ``k`` works most like it in vocabulary, ties kept."""
+    return text.similar_works(_corpus(spark, tables_dir, "work"), k)
