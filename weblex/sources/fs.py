@@ -7,6 +7,7 @@ and writer uses.
 
 from __future__ import annotations
 
+from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
 
@@ -42,3 +43,12 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def arrow_files(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+    """File system and path of a shared file or folder, for Python code in tasks."""
+    if uri.startswith("file:/") and not uri.startswith("file://"):
+        uri = "file://" + uri[len("file:"):]
+    if uri.startswith("file://"):  # the rest is taken as it is, percent signs too
+        return arrow_fs.LocalFileSystem(), uri[len("file://"):]
+    return arrow_fs.FileSystem.from_uri(uri)
