@@ -8,7 +8,6 @@ from itertools import islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
 from weblex.session import fresh_path
@@ -84,10 +83,3 @@ class PieceEncoder:
             self.known.update(zip(new, self.encode([p.decode("utf-8") for p in new]), strict=True))
         find = self.known.__getitem__
         return [b"".join(map(find, ps)) for ps in pieces]
-
-
-def shared_files(uri: str) -> tuple[pafs.FileSystem, str]:
-    """File system and path of a folder that all machines share."""
-    if uri.startswith("file:/") and not uri.startswith("file://"):
-        uri = "file://" + uri[len("file:"):]
-    return pafs.FileSystem.from_uri(uri)
