@@ -30,7 +30,7 @@ from weblex.llm.shared import text_slices, written
 
 BANDS, BAND_VALUES = 32, 5
 #: Documents of a large group that are compared with as many others at a time.
-BLOCK = 200
+BLOCK = 100
 #: ASCII white space, which alone separates words.
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 ODD = 0x9E3779B97F4A7C15
