@@ -98,7 +98,7 @@ def super_min_hash(sets: Sequence[np.ndarray], length: int) -> np.ndarray:
         full = out.reshape(-1, length).max(axis=1) < np.uint64((j + 1) << 32)
         go = ~full[row]
         if order is None:  # only now, as most elements of long texts take one step
-            order = np.tile(np.arange(length, dtype=np.uint16), (int(go.sum()), 1))
+            order = np.tile(np.arange(length, dtype=np.min_scalar_type(length)), (int(go.sum()), 1))
             order[np.arange(len(order)), pick[go]] = 0
         else:
             order = order[go]

@@ -68,7 +68,7 @@ class PieceEncoder:
     are cut at ASCII white space alone, so other spaces stay inside a piece.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], max_pieces: int = 600_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], max_pieces: int = 400_000):
         self.encode = encode
         self.max_pieces = max_pieces
         self.known: dict[bytes, bytes] = {}
