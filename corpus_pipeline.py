@@ -17,7 +17,7 @@ from weblex.llm.jobs import WORD_BPE
 from weblex.llm.shared import table, tokenizer_file, written
 
 #: Below this probability a text is in no language that the labels know.
-LEAST_LANGUAGE_SCORE = 0.5
+LEAST_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
