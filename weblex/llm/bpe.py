@@ -16,7 +16,6 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -198,13 +197,6 @@ class Bpe:
         return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, pa.array(self.tokens).take(ids.values)), " ")
 
 
-@lru_cache(maxsize=1)
-def _codec(tokenizer_json: str) -> tuple[Bpe, PieceEncoder]:
-    """Kept by a Python worker from one task to the next."""
-    bpe = Bpe(tokenizer_json)
-    return bpe, PieceEncoder(bpe.pieces)
-
-
 def encode_decode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """``doc_id``, ``ids`` (the token ids of each whole text) and ``decoded``.
 
@@ -217,7 +209,8 @@ def encode_decode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
         raise ValueError("only tokenizers without a decoder are supported")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, texts = _codec(tokenizer_json)
+        bpe = Bpe(tokenizer_json)
+        texts = PieceEncoder(bpe.pieces)
         for batch in text_slices(batches, "text"):
             ids = texts(batch["text"].cast(pa.binary()).to_pylist())
             offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)

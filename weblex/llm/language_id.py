@@ -30,6 +30,8 @@ from weblex.llm.shared import text_slices
 FEATURES = 1 << 15
 #: The label of texts without letters.
 UNKNOWN = "und"
+#: Bytes of text that a task turns into n-grams at a time.
+SLICE = 1 << 20
 #: Cells of the count matrix that a task holds at a time.
 CELLS = 1 << 21
 
@@ -135,7 +137,7 @@ def fit(docs: DataFrame, *, per_language: int = 1000) -> LanguageModel | None:
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, texts = np.zeros(FEATURES, np.int64), 0
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE):
             texts += batch.num_rows
             for _, counts in ngram_counts(batch["text"].to_pylist()):
                 found += np.count_nonzero(counts, axis=0)
@@ -149,7 +151,7 @@ def fit(docs: DataFrame, *, per_language: int = 1000) -> LanguageModel | None:
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = LanguageModel([], idf, np.empty(0))
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE):
             for first, counts in ngram_counts(batch["text"].to_pylist()):
                 x = model.features(counts)
                 at = [np.flatnonzero(row).astype(np.int32) for row in x]
@@ -202,7 +204,7 @@ def predict(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     languages = None if model is None else np.array([*model.languages, UNKNOWN], object)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE):
             best, score = np.full(batch.num_rows, -1), np.zeros(batch.num_rows)
             if model is not None:
                 for first, counts in ngram_counts(batch["text"].to_pylist()):
