@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 
 from weblex.llm import vector_search
 from weblex.llm.bit_sliced import BitSlicedIndex, top_k
@@ -78,6 +79,22 @@ def test_sums_of_slices_and_ties():
         assert sorted(at) == sorted(want)
 
 
+@pytest.mark.parametrize("lengths", [0.3, 1, 3, "mixed", "one long"])
+def test_neighbours_are_found_at_any_length(lengths):
+    rng = np.random.default_rng(3)
+    rows = rng.normal(size=(8000, 16))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    if lengths == "mixed":
+        rows *= rng.uniform(0.3, 3, size=(8000, 1))
+    elif lengths == "one long":
+        rows[0] *= 3
+    else:
+        rows *= lengths
+    tree = ProjectedTree(rows)
+    found = [len(set(tree.nearest(q, 10, 0.9)[0]) & set(np.argsort(-(rows @ q))[:10])) for q in rows[::200]]
+    assert len(tree.leaves) > 30 and np.mean(found) >= 9
+
+
 def test_the_search_stops_early_on_clustered_rows():
     rng = np.random.default_rng(1)
     rows = np.repeat(rng.normal(size=(40, 24)), 200, axis=0) + 0.05 * rng.normal(size=(8000, 24))

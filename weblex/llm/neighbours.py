@@ -8,7 +8,8 @@ chi-square distribution, whatever the data.  So when the search has reached
 a projected distance ``p`` and the worst of the best rows found is at the
 true distance ``d``, a better row would have turned up already with the
 probability that such a variable is at most ``p² / d²``; the search ends
-once that is high enough.
+once that is high enough.  Leaves whose rows all lie too far from the query
+for a larger inner product, by their centre and radius, are passed over.
 """
 
 from __future__ import annotations
@@ -46,12 +47,18 @@ class ProjectedTree:
                 leaves.append(node)
                 continue
             widest = np.ptp(points[node], axis=0).argmax()
-            half = len(node) // 2
-            node = node[np.argpartition(points[node, widest], half)]
-            split += [node[:half], node[half:]]
+            node = node[np.argsort(points[node, widest])]
+            # At the widest gap in the middle half, so that clusters stay whole.
+            first = len(node) // 4
+            cut = first + 1 + np.diff(points[node[first:-first], widest]).argmax()
+            split += [node[:cut], node[cut:]]
         self.leaves, self.rows = leaves, [rows[leaf] for leaf in leaves]
         self.low = np.array([points[leaf].min(axis=0) for leaf in leaves])
         self.high = np.array([points[leaf].max(axis=0) for leaf in leaves])
+        self.centres = np.array([part.mean(axis=0) for part in self.rows])
+        # A little more than the largest distance from the centre, for rounding.
+        self.radii = 1e-9 * self.length + np.array([
+            np.sqrt(((part - centre) ** 2).sum(axis=1).max()) for part, centre in zip(self.rows, self.centres, strict=True)])
 
     def nearest(self, query: np.ndarray, k: int, sure: float) -> tuple[np.ndarray, np.ndarray]:
         """Places and inner products of about the ``k`` rows nearest to ``query``."""
@@ -59,12 +66,15 @@ class ProjectedTree:
         point = query * scale @ self.directions[:-1]
         gap = np.maximum(np.maximum(self.low - point, point - self.high), 0)
         reached = (gap ** 2).sum(axis=1)
+        most = self.centres @ query + self.radii * np.sqrt(query @ query)
         at, score, worst = np.empty(0, np.int64), np.empty(0), -np.inf
         for leaf in np.argsort(reached):
             if len(at) == k:
-                distance = 2 * self.length * (self.length - scale * worst)
+                distance = 2 * (self.length ** 2 - scale * worst)
                 if distance <= 0 or chi_square(reached[leaf] / distance) >= sure:
                     break
+                if most[leaf] < worst:
+                    continue
             new = self.rows[leaf] @ query
             good = np.flatnonzero(new >= worst)
             at, score = np.concatenate([at, self.leaves[leaf][good]]), np.concatenate([score, new[good]])
