@@ -61,6 +61,16 @@ def test_context_finds_numbers_in_other_forms(spark):
     assert all(got[i].spans == "" for i in range(34, len(got)))
 
 
+def test_discoveries_lead_to_further_ones(spark):
+    # Made-up numbers: only those after 'call me' are found by rule, and each group of others links two contexts.
+    first, second, third = ([f"555-010-{k + i}" for i in range(n)] for k, n in ((2000, 8), (3000, 6), (4000, 2)))
+    texts = [f"Please call me +1 555 010 {1000 + i} soon" for i in range(30)] + [f"Please call me {x} soon" for x in first]
+    texts += [f"Please ring me {x} soon" for x in first + second] + [f"Please page us {x} soon" for x in second + third]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in summary(personal_data(docs)).collect()}
+    assert all(got[i] == "phone:15:27" for i in range(30, len(texts)))
+
+
 def test_redaction(spark):
     rows = [(1, "Mail a@b.co, or 1.2.3.4!", "x"), (2, None, "x"), (3, "🙂 é +1 (555) 010-9999.", None), (4, "4111 1111 1111 1111", "x"), (5, "plain", "x"),
             (6, "+4111111111111111 x", "x")]

@@ -98,6 +98,8 @@ def discovered(docs: DataFrame, ruled: DataFrame, *, rounds: int = 3, support: i
 
     A pattern counts for a kind once ``support`` different identifiers of it
     follow.  ``trust`` is the least share of its occurrences that lead to one.
+    The search ends when ``rounds`` rounds in a row bring no further trusted
+    pattern.
     """
 
     def by_kind(kind: str) -> Column:
@@ -111,20 +113,20 @@ def discovered(docs: DataFrame, ruled: DataFrame, *, rounds: int = 3, support: i
     others = F.transform(F.filter("others", apart), lambda s: s.withField("kind", guessed_kind(s["value"])).withField("seed", F.lit(False)))
     seen = written(ruled.select("doc_id", F.explode(F.concat(known, others)).alias("s")).select("doc_id", "s.*")
                    .where("before is not null and kind is not null"), "identifiers")
-    # Only patterns that enough identifiers follow by rule can start anything.
-    patterns = seen.where("seed").groupBy("before", "kind").agg(F.approx_count_distinct("value").alias("n"))
-    patterns = written(patterns.where(F.col("n") >= support).select("before").distinct(), "patterns")
+    # Which identifiers and look-alikes follow which pattern, and how often.
+    followers = written(seen.groupBy("before", "kind", "value").agg(F.count("*").alias("n"), F.max("seed").alias("seed")), "followers")
+    patterns = followers.groupBy("before", "kind").agg(F.count("*").alias("values")).where(F.col("values") >= support)
+    patterns = written(patterns.select("before").distinct(), "patterns")
     # A column of its own, out of a generator, the array is made once per text.
     words = docs.select(F.explode(F.array(F.split(F.lower("text"), r"\s+"))).alias("words"))
     after = F.slice("words", 2, F.greatest(F.size("words") - 1, F.lit(0)))
     every = words.select(F.inline(F.arrays_zip(F.col("words").alias("first"), after.alias("second")))).select(
         F.concat_ws(" ", "first", "second").alias("before"))
     total = every.join(patterns, "before", "left_semi").groupBy("before").agg(F.count("*").alias("total"))
-    # The graph: which identifiers follow which pattern, and how often.
-    graph = written(seen.join(total, "before").groupBy("before", "kind", "value", "total").agg(
-        F.count("*").alias("n"), F.max("seed").alias("seed")), "pattern-graph")
+    graph = written(followers.join(total, "before"), "pattern-graph")
     score = graph.select("before", "kind", "value", F.col("seed").cast("double").alias("belief"))
-    for _ in range(rounds):
+    most = idle = 0
+    while idle < rounds:
         belief = score.groupBy("kind", "value").agg(F.max("belief").alias("belief"))
         trusted = graph.join(belief, ["kind", "value"]).groupBy("before", "kind").agg(
             (F.sum(F.col("n") * F.col("belief")) / F.first("total")).alias("trust"),
@@ -132,6 +134,8 @@ def discovered(docs: DataFrame, ruled: DataFrame, *, rounds: int = 3, support: i
         trusted = written(trusted.where(F.col("support") >= support).select("before", "kind", "trust"), "pattern-trust")
         score = graph.join(trusted, ["before", "kind"], "left").select("before", "kind", "value", F.when(
             F.col("seed"), 1.0).otherwise(F.coalesce("trust", F.lit(0.0))).alias("belief"))
+        n = trusted.where(F.col("trust") >= trust).count()
+        most, idle = n, 0 if n > most else idle + 1
     return seen.where("not seed").join(trusted.where(F.col("trust") >= trust), ["before", "kind"]).select("doc_id", "kind", "start", "end")
 
 
