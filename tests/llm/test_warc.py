@@ -46,11 +46,17 @@ def test_archives_are_plain_warc(spark, scratch):
     assert text.count("WARC/1.1\r\n") == 3 and "GET /x?y HTTP/1.1" in text and text.endswith("\r\n\r\n")
 
 
-def test_rows_with_one_page_id_are_one_capture(spark, scratch):
-    _, df = pages(spark)
-    df = df.where("page_id = 1")
-    warc.write_archives(df.union(df), f"{scratch}/twice")
-    assert [r.record_type for r in warc.page_summary(warc.captures(warc.read_records(spark, f"{scratch}/twice"))).collect()] == ["response"]
+def test_pages_with_repeated_or_null_ids_all_come_back(spark, scratch):
+    same = "<p>same</p>" * 20
+    rows = [(1, "a", same), (1, "a", same), (1, "b", "one"), (1, "c", "other"), (None, "d", same), (None, "e", "x"), (None, "f", "yy" * 60), (None, "g", "yy" * 60)]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3), f"{scratch}/ids")
+    found = warc.captures(warc.read_records(spark, f"{scratch}/ids")).cache()
+    assert sorted(r[0] for r in found.where("request.uri = response.uri and metadata.uri = response.uri").select("response.uri").collect()) == list("aabcdefg")
+    got = sorted((str(r.page_id), r.payload_bytes, r.record_type, r.refers_to) for r in warc.page_summary(found).collect())
+    assert got == [("1", 3, "response", None), ("1", 5, "response", None), ("1", 220, "response", None), ("1", 220, "revisit", 1),
+                   ("None", 1, "response", None), ("None", 120, "response", None), ("None", 120, "revisit", None), ("None", 220, "revisit", 1)]
+    holders = {r.record_id for r in found.where("response.type = 'response'").collect()}
+    assert {r[0] for r in found.where("response.type = 'revisit'").select("response.refers_to").collect()} <= holders
 
 
 def test_no_pages(spark, scratch):

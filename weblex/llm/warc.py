@@ -48,13 +48,18 @@ def write_archives(pages: DataFrame, folder: str, *, shortest_revisit: int = 100
     is the html in UTF-8, empty for null.  Of equal payloads with at least
     ``shortest_revisit`` bytes, the capture with the smallest ``page_id``
     holds it and the others revisit that one.  Line breaks in a url are
-    percent-encoded.  ``page_id`` names the records, so rows that repeat it
-    come back as one capture.
+    percent-encoded.  ``page_id`` may be null or repeated: each row has record
+    ids of its own.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    pages = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
+    pages = pages.select(F.expr("uuid()").alias("capture"), F.col("page_id").cast("long"), "url",
+                         payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
+    # Written first, so that a task that runs again finds the same ids.
+    pages = written(pages, "captures")
+    first = F.min(F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "capture"))
     holders = pages.where(F.length("payload") >= shortest_revisit).groupBy("digest").agg(
-        F.min("page_id").alias("holder"), F.count("*").alias("n")).where("n > 1").select("digest", "holder")
+        first.alias("first"), F.count("*").alias("n")).where("n > 1").select(
+        "digest", F.col("first.capture").alias("holder"), F.col("first.page_id").alias("holder_page"))
     # Written first: then its size is known, and a payload of very many
     # copies is split over tasks.
     pages = pages.join(written(holders, "payload-holders"), "digest", "left")
@@ -81,10 +86,16 @@ def write_archives(pages: DataFrame, folder: str, *, shortest_revisit: int = 100
     pages.mapInArrow(run, "file string").write.parquet(f"{folder}/manifest")
 
 
-def transaction(page_id: int, url: str | None, payload: bytes, digest: str, holder: int | None) -> Iterator[bytes]:
-    """The request, response or revisit, and metadata records of a capture."""
-    copy = holder is not None and holder != page_id
-    own = f"urn:page:{page_id}"
+def transaction(capture: str, page_id: int | None, url: str | None, payload: bytes, digest: str,
+                holder: str | None, holder_page: int | None) -> Iterator[bytes]:
+    """The request, response or revisit, and metadata records of a capture.
+
+    ``holder`` is the capture that holds the payload, if several have it, and
+    ``holder_page`` its page id.
+    """
+    copy = holder is not None and holder != capture
+    own = f"urn:capture:{capture}"
+    ids = {"page-id": page_id, "payload-page-id": holder_page if copy else None}
     uri = None if url is None else re.sub(r"[\x00-\x20]", lambda m: f"%{ord(m[0]):02X}", url)
     path = "/" + re.sub(r"^[^:]*://[^/?#]*/?", "", uri or "").partition("#")[0]
     yield record("request", f"{own}:request", f"GET {path} HTTP/1.1\r\n\r\n".encode(), {
@@ -93,8 +104,8 @@ def transaction(page_id: int, url: str | None, payload: bytes, digest: str, hold
     yield record("revisit" if copy else "response", own, head + (b"" if copy else payload), {
         "WARC-Target-URI": uri, "WARC-Payload-Digest": f"sha256:{digest}", "Content-Type": "application/http; msgtype=response",
         "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest" if copy else None,
-        "WARC-Refers-To": f"<urn:page:{holder}>" if copy else None})
-    yield record("metadata", f"{own}:metadata", f"page-id: {page_id}\r\n".encode(), {
+        "WARC-Refers-To": f"<urn:capture:{holder}>" if copy else None})
+    yield record("metadata", f"{own}:metadata", "".join(f"{k}: {v}\r\n" for k, v in ids.items() if v is not None).encode(), {
         "WARC-Target-URI": uri, "WARC-Concurrent-To": f"<{own}>", "Content-Type": "application/warc-fields"})
 
 
@@ -172,12 +183,12 @@ def captures(records: DataFrame) -> DataFrame:
 
 
 def page_summary(found: DataFrame) -> DataFrame:
-    """What the archives hold for each page, by the page id in the metadata record."""
+    """What the archives hold for each page, by the page ids in the metadata record."""
 
-    def page(column: str, pattern: str) -> Column:
-        return F.regexp_extract(F.col(column).cast("string"), pattern, 1).try_cast("long")
+    def page(field: str) -> Column:
+        return F.regexp_extract(F.col("metadata.payload").cast("string"), rf"(?m)^{field}: (-?\d+)", 1).try_cast("long")
 
     return found.select(
-        page("metadata.payload", r"page-id: (-?\d+)").alias("page_id"), F.col("response.payload_bytes").alias("payload_bytes"),
+        page("page-id").alias("page_id"), F.col("response.payload_bytes").alias("payload_bytes"),
         F.col("response.payload_digest").alias("payload_digest"), F.col("response.type").alias("record_type"),
-        page("response.refers_to", r"urn:page:(-?\d+)$").alias("refers_to"))
+        page("payload-page-id").alias("refers_to"))
