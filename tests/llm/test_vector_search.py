@@ -68,6 +68,16 @@ def test_no_vectors(spark):
     assert top_k(df, df, 5).count() == 0 and nearest_neighbours(df, df, 5).count() == 0
 
 
+def test_blocks_of_any_number_of_rows():
+    rng = np.random.default_rng(4)
+    for n in range(1, 131):
+        rows = rng.integers(-9, 9, (n, 3))
+        weights = np.array([2, -1, 3])
+        index = BitSlicedIndex(rows)
+        want = np.lexsort((np.arange(n), -(rows @ weights)))[:5]
+        assert sorted(index.top(weights, 5, index.all)) == sorted(want)
+
+
 def test_sums_of_slices_and_ties():
     rng = np.random.default_rng(0)
     rows = rng.integers(-40, 300, (500, 7))

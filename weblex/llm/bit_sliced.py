@@ -20,7 +20,8 @@ def packed(bits: np.ndarray) -> np.ndarray:
     """Bitmaps of 64-bit words over the last axis."""
     pad = -bits.shape[-1] % 64
     bits = np.concatenate([bits, np.zeros((*bits.shape[:-1], pad), bits.dtype)], axis=-1)
-    return np.packbits(bits, axis=-1, bitorder="little").view(np.uint64)
+    # The result may keep the column order of its parts, which has no 64-bit view.
+    return np.ascontiguousarray(np.packbits(bits, axis=-1, bitorder="little")).view(np.uint64)
 
 
 def places(bitmap: np.ndarray) -> np.ndarray:
