@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weblex.llm.shared import written
+from weblex.llm.shared import unused, written
 
 #: The kinds in order, each with its pattern.  They match what the plain forms
 #: do: ``[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+`` and so on.  But
@@ -33,6 +33,8 @@ KINDS = {
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){15}", "phone": r"\+[0-9]"}
 #: Look-alikes: anything around an @, and longer runs of digits and separators.
 LOOKS_LIKE = r"(?:\G|(?<![^\s@]))[^\s@]++@[^\s@]++|[0-9][0-9().:/\x20-]{5,}[0-9]"
+#: What a text with look-alikes holds.
+MAY_HOLD = r"@|[0-9][0-9().:/\x20-]{5}"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 SPAN = "struct<start: int, end: int, value: string, before: string>"
 
@@ -89,10 +91,19 @@ def by_rule(docs: DataFrame) -> DataFrame:
         spans = F.filter(occurrences(text, KINDS[kind]), lambda s: valid(kind, s["value"]))
         return F.when(text.rlike(HINTS[kind]), spans).otherwise(none).alias(kind)
 
-    others = F.when(text.rlike("@|[0-9][0-9().:/\\x20-]{5}"), occurrences(text, LOOKS_LIKE)).otherwise(none)
+    others = F.when(text.rlike(MAY_HOLD), occurrences(text, LOOKS_LIKE)).otherwise(none)
     return docs.select("doc_id", F.struct(*map(of_kind, KINDS)).alias("base"), others.alias("others"))
 
 
+def word_pairs(docs: DataFrame) -> DataFrame:
+    """Each two neighbouring words of the texts as ``before``, written as :func:`occurrences` does."""
+    # A column of its own, out of a generator, the array is made once per text.
+    words = docs.select(F.explode(F.array(F.split(F.lower("text"), r"\s+"))).alias("words"))
+    after = F.slice("words", 2, F.greatest(F.size("words") - 1, F.lit(0)))
+    return words.select(F.inline(F.arrays_zip(F.col("words").alias("first"), after.alias("second")))).select(
+        F.concat_ws(" ", "first", "second").alias("before"))
+
+
 def discovered(docs: DataFrame, ruled: DataFrame, *, rounds: int = 3, support: int = 5, trust: float = 0.5) -> DataFrame:
     """``doc_id``, ``kind``, ``start`` and ``end`` of look-alikes after trusted patterns.
 
@@ -115,14 +126,12 @@ def discovered(docs: DataFrame, ruled: DataFrame, *, rounds: int = 3, support: i
                    .where("before is not null and kind is not null"), "identifiers")
     # Which identifiers and look-alikes follow which pattern, and how often.
     followers = written(seen.groupBy("before", "kind", "value").agg(F.count("*").alias("n"), F.max("seed").alias("seed")), "followers")
-    patterns = followers.groupBy("before", "kind").agg(F.count("*").alias("values")).where(F.col("values") >= support)
-    patterns = written(patterns.select("before").distinct(), "patterns")
-    # A column of its own, out of a generator, the array is made once per text.
-    words = docs.select(F.explode(F.array(F.split(F.lower("text"), r"\s+"))).alias("words"))
-    after = F.slice("words", 2, F.greatest(F.size("words") - 1, F.lit(0)))
-    every = words.select(F.inline(F.arrays_zip(F.col("words").alias("first"), after.alias("second")))).select(
-        F.concat_ws(" ", "first", "second").alias("before"))
-    total = every.join(patterns, "before", "left_semi").groupBy("before").agg(F.count("*").alias("total"))
+    patterns = followers.groupBy("before", "kind").agg(F.count("*").alias("values"), F.sum("n").alias("most")).where(
+        F.col("values") >= support).groupBy("before").agg(F.max("most").alias("most"))
+    # Texts with look-alikes alone already show most pairs too often to be trusted.
+    seen_there = word_pairs(docs.where(F.col("text").rlike(MAY_HOLD))).groupBy("before").agg(F.count("*").alias("least"))
+    patterns = written(patterns.join(seen_there, "before").where(F.col("most") >= trust * F.col("least")).select("before"), "patterns")
+    total = word_pairs(docs).join(patterns, "before", "left_semi").groupBy("before").agg(F.count("*").alias("total"))
     graph = written(followers.join(total, "before"), "pattern-graph")
     score = graph.select("before", "kind", "value", F.col("seed").cast("double").alias("belief"))
     most = idle = 0
@@ -167,13 +176,14 @@ def spans(found: DataFrame, *, base_only: bool = False) -> Column:
 
 
 def summary(found: DataFrame) -> DataFrame:
-    """Numbers of spans by rule, a digest of them, and all spans as ``kind:start:end``."""
+    """Numbers of spans by rule, a digest of them, all spans as ``kind:start:end``, and their number."""
     def joined(array: Column) -> Column:
         return F.array_join(F.transform(array, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     return found.select(
         "doc_id", *(F.size(f"base.{k}").cast("long").alias(f"n_{k}") for k in KINDS),
-        F.sha2(joined(spans(found, base_only=True)).cast("binary"), 256).alias("base_sha256"), joined(spans(found)).alias("spans"))
+        F.sha2(joined(spans(found, base_only=True)).cast("binary"), 256).alias("base_sha256"), joined(spans(found)).alias("spans"),
+        F.size(spans(found)).cast("long").alias("n_spans"))
 
 
 def redacted(docs: DataFrame) -> DataFrame:
@@ -184,7 +194,8 @@ def redacted(docs: DataFrame) -> DataFrame:
     """
     found = personal_data(docs)
     order = F.array_sort(F.transform(spans(found), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    found = found.select(F.col("doc_id").alias("_doc"), order.alias("_spans")).where(F.size("_spans") > 0)
+    doc, cuts = unused("doc", docs), unused("cuts", docs)
+    found = found.select(F.col("doc_id").alias(doc), order.alias(cuts)).where(F.size(cuts) > 0)
     text = F.col("text")
 
     def cut(so_far: Column, span: Column) -> Column:
@@ -193,6 +204,6 @@ def redacted(docs: DataFrame) -> DataFrame:
         return F.struct(F.greatest(so_far["at"], span["end"]).alias("at"), F.concat(so_far["out"], kept, name).alias("out"))
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    new = F.aggregate("_spans", start, cut, lambda r: F.concat(r["out"], F.substring(text, r["at"] + 1, F.length(text))))
-    rows = docs.join(found, F.col("doc_id") == F.col("_doc"), "left")
-    return rows.withColumn("text", F.when(F.col("_spans").isNull(), text).otherwise(new)).select(*docs.columns)
+    new = F.aggregate(cuts, start, cut, lambda r: F.concat(r["out"], F.substring(text, r["at"] + 1, F.length(text))))
+    rows = docs.join(found, F.col("doc_id") == F.col(doc), "left")
+    return rows.withColumn("text", F.when(F.col(cuts).isNull(), text).otherwise(new)).select(*docs.columns)
