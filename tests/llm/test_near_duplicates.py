@@ -7,8 +7,9 @@ import re
 
 import numpy as np
 
+from weblex.llm import near_duplicates as module
 from weblex.llm.components import components
-from weblex.llm.near_duplicates import near_duplicates, super_min_hash, without_near_duplicates
+from weblex.llm.near_duplicates import near_duplicates, similar_links, super_min_hash, without_near_duplicates
 
 
 def shingles(text, size):
@@ -60,6 +61,28 @@ def test_groups_are_those_of_all_pairs(spark):
     assert {r.doc_id for r in left.collect()} == {c for _, c in want.values()}
 
 
+def test_groups_of_many_parts(spark, monkeypatch):
+    monkeypatch.setattr(module, "PART_WEIGHT", 30_000)
+    monkeypatch.setattr(module, "PIVOTS", 2)
+    rows = corpus()
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = near_duplicates(docs, size=4, percent=88).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected(rows, 4, 88)
+
+
+def test_links_grow_with_the_group(spark, monkeypatch):
+    """One group of near copies, made up for the test, gives about one link for each document and pivot."""
+    monkeypatch.setattr(module, "PART_WEIGHT", 50_000)
+    base = [f"word{i}" for i in range(200)]
+    for n in (300, 900):
+        texts = [(i, " ".join(base[:i % 190] + [f"new{i}"] + base[i % 190 + 1:])) for i in range(n)]
+        docs = spark.createDataFrame(texts, "doc_id long, text string")
+        nodes = spark.range(n).selectExpr("id as node", "1L as group", "1200L as weight")
+        links = similar_links(docs, nodes, 5, 80)
+        assert n - 1 <= links.count() < 1.5 * n
+        assert {r.component for r in components(links).collect()} == {0}
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(docs).count() == 0

@@ -6,8 +6,9 @@
    candidates; a band value links each to the smallest of them, never all
    pairs.
 3. Candidates that hang together are compared exactly, on their full sets.
-   Large groups are cut into blocks, and each pair of blocks is a piece of
-   work of its own, so no group has to fit into one task.
+   Large groups are cut into parts, so no group has to fit into one task.
+   All parts are compared with the same few documents, which connects the
+   near copies among them; only what stays apart goes through all parts.
 4. Links of similar documents are joined into components.
 
 With 32 bands of 5 values, a pair at a similarity of 0.8 shares no band
@@ -22,15 +23,17 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weblex.llm.components import components
 from weblex.llm.shared import text_slices, written
 
 BANDS, BAND_VALUES = 32, 5
-#: Documents of a large group that are compared with as many others at a time.
-BLOCK = 100
+#: Shingles of documents that are compared at a time, and what each document adds to its own.
+PART_WEIGHT, EACH_WEIGHT = 200_000, 1_000
+#: Documents of a large group that all others of it are compared with.
+PIVOTS = 8
 #: ASCII white space, which alone separates words.
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 ODD = 0x9E3779B97F4A7C15
@@ -145,34 +148,82 @@ def similar(sets: Sequence[np.ndarray], percent: int) -> np.ndarray:
 
 
 def linked(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect the similar documents of each ``work`` group.
+    """Links ``a``, ``b`` that join the labels of similar documents in each ``work`` group.
 
-    ``docs`` has ``doc_id``, ``text``, ``work`` and ``side``: only documents
-    of different sides are compared, or all if there is one side.
+    ``docs`` has ``text``, ``label``, ``work`` and ``side``: documents of one
+    side are not compared with each other, except on side 0.  Documents of
+    equal label are known to belong together.
     """
 
     def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in text_slices(batches, "text"):
-            yield from zip(*(batch[c].to_pylist() for c in ("work", "doc_id", "side")),
-                           batch["text"].cast(pa.binary()).to_pylist(), strict=True)
+            yield from zip(*(batch[c].to_pylist() for c in ("work", "label", "side")),
+                           shingle_sets(batch["text"].cast(pa.binary()).to_pylist(), size), strict=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in groupby(groups(batches), key=lambda r: r[0]):
-            _, ids, side, texts = zip(*rows, strict=True)
-            link, side = similar(shingle_sets(texts, size), percent), np.array(side)
-            if side.any() and not side.all():
-                link &= side[:, None] != side
-            np.fill_diagonal(link, True)
-            # One link to the smallest document reached says as much as all.
-            label, old = np.arange(len(ids)), None
-            while old is None or (label != old).any():
-                old, label = label, np.where(link, label, len(ids)).min(axis=1)
-            ids = np.array(ids)
-            some = label != np.arange(len(ids))
-            yield pa.RecordBatch.from_pydict({"a": ids[some], "b": ids[label[some]]})
+            _, labels, side, sets = zip(*rows, strict=True)
+            names, label = np.unique(labels, return_inverse=True)
+            link, side = similar(sets, percent), np.array(side)
+            a, b = np.nonzero(link & ((side[:, None] != side) | (side == 0)))
+            link = np.eye(len(names), dtype=bool)
+            link[label[a], label[b]] = True
+            # One link to the smallest label reached says as much as all.
+            least, old = np.arange(len(names)), None
+            while old is None or (least != old).any():
+                old, least = least, np.where(link, least, len(names)).min(axis=1)
+            some = least != np.arange(len(names))
+            yield pa.RecordBatch.from_pydict({"a": names[some], "b": names[least[some]]})
 
     return docs.repartition("work").sortWithinPartitions("work").select(
-        "work", "doc_id", "side", "text").mapInArrow(run, "a long, b long")
+        "work", "label", "side", "text").mapInArrow(run, "a long, b long")
+
+
+def similar_links(docs: DataFrame, candidates: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links that connect the similar ones of each group of candidates.
+
+    ``candidates`` has ``node`` (a document), ``group`` and ``weight``.  A
+    large group is cut into parts.  Each document is compared with those of
+    its part and with a few pivots, which visit all parts of the group.  In
+    a group of near copies that connects all.  What it leaves apart is then
+    compared with the whole group, part by part.
+    """
+    groups = candidates.groupBy("group").agg(F.ceil(F.sum("weight") / PART_WEIGHT).cast("int").alias("parts"))
+    nodes = written(candidates.join(groups, "group").withColumn("at", F.xxhash64("node")), "candidates")
+    part = F.pmod("at", F.col("parts")).cast("int")
+    # The order of the pivots must not depend on the part they are in.
+    order = F.struct(F.xxhash64("at").alias("order"), F.col("node"))
+    pivots = (nodes.where("parts > 1").groupBy("group", F.pmod("at", F.lit(PIVOTS)).alias("slot"))
+              .agg(F.min(order)["node"].alias("node"), F.first("parts").alias("parts"))
+              .select("node", "group", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")))
+    placed = nodes.select("node", "group", part.alias("part")).union(pivots).distinct()
+
+    def compared(placed: DataFrame, name: str) -> DataFrame:
+        # The same join at every size: a broadcast of all candidates would not last.
+        texts = docs.select("doc_id", "text").join(placed.hint("merge"), F.col("doc_id") == F.col("node"))
+        return written(linked(texts, size, percent).distinct(), name)
+
+    links = compared(placed.select("node", F.col("node").alias("label"), F.xxhash64("group", "part").alias("work"),
+                                   F.lit(0).alias("side")), "similar")
+    large = nodes.where("parts > 1")
+    if large.isEmpty():
+        return links
+    labels = components(links).select("node", F.col("component").alias("found"))
+    large = written(large.join(labels, "node", "left").withColumn("label", F.coalesce("found", "node")).drop("found"), "labelled")
+    sizes = large.groupBy("group", "label").agg(F.count("*").alias("n"), F.sum("weight").alias("weight"))
+    most = F.max(F.struct("n", "label", "weight"))
+    apart = sizes.groupBy("group").agg(most["label"].alias("main"), F.count("*").alias("labels"), F.ceil(
+        (F.sum("weight") - most["weight"]) / PART_WEIGHT).cast("int").alias("rests")).where("labels > 1")
+    left = written(large.join(apart, "group"), "apart")
+    rest = F.pmod(F.xxhash64("at"), F.col("rests")).cast("int")
+
+    def every(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
+    pieces = left.select("node", "label", "group", part.alias("part"), every("rests").alias("rest"), F.lit(1).alias("side")).union(
+        left.where("label != main").select("node", "label", "group", every("parts").alias("part"), rest.alias("rest"), F.lit(2).alias("side")))
+    more = compared(pieces.select("node", "label", F.xxhash64("group", "part", "rest").alias("work"), "side"), "similar-apart")
+    return links.union(more)
 
 
 def near_duplicates(docs: DataFrame, *, size: int = 5, percent: int = 80) -> DataFrame:
@@ -186,7 +237,8 @@ def near_duplicates(docs: DataFrame, *, size: int = 5, percent: int = 80) -> Dat
     nothing and kept.
     """
     found = written(signatures(docs, size), "signatures")
-    sets = found.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    sets = found.where("n_shingles > 0").groupBy("set_key").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"))
     sets = written(sets, "distinct-sets")
     banded = written(found.select("doc_id", "bands").join(sets.select("doc_id"), "doc_id"), "bands").select(
         "doc_id", F.explode("bands").alias("band"))
@@ -194,15 +246,8 @@ def near_duplicates(docs: DataFrame, *, size: int = 5, percent: int = 80) -> Dat
     heads = written(heads.select("band", "head"), "band-heads")
     candidates = components(banded.join(heads, "band").where("doc_id != head").select("doc_id", "head"))
 
-    blocks = written(candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "blocks")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    placed = candidates.join(blocks, "component").select(
-        "node", "component", block.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    placed = placed.select("node", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("work"),
-                           (F.col("own") > F.col("other")).alias("side"))
-    texts = docs.select("doc_id", "text").join(placed, F.col("doc_id") == F.col("node"))
-    links = written(linked(texts, size, percent), "similar")
-
+    weighed = candidates.join(sets.select(F.col("doc_id").alias("node"), (F.col("n_shingles") + EACH_WEIGHT).alias("weight")), "node")
+    links = similar_links(docs, weighed.withColumnRenamed("component", "group"), size, percent)
     groups = components(links)
     named = sets.join(groups, F.col("doc_id") == F.col("node"), "left").where("copies > 1 or component is not null")
     named = written(named.select("set_key", F.coalesce("component", "doc_id").alias("component")), "named-sets")
