@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -44,7 +45,7 @@ def test_guess_and_check_gives_the_ids_of_the_library(tokenizer_json):
 
     ids = PieceEncoder(got.pieces, max_pieces=500)
     for some in (texts[:1000], texts[1000:]):
-        assert [np.frombuffer(x, "<i4").tolist() for x in ids([t.encode() for t in some])] == library_ids(tokenizer_json, some)
+        assert [np.frombuffer(x, "<i4").tolist() for x in ids(pa.array(some))] == library_ids(tokenizer_json, some)
 
 
 def test_encode_decode_digests(spark, tokenizer_json):
@@ -63,7 +64,8 @@ def test_token_files_round_trip(spark, scratch, tokenizer_json):
     rows = [(7 * i - 20, t) for i, t in enumerate(TEXTS)] + [(1, TEXTS[3])]
     docs = documents(spark, rows)
     folder = f"{scratch}/files"
-    token_files.write(token_files.encode(docs, tokenizer_json, end_id=1), docs.select("doc_id"), folder, "<u2", docs_per_shard=4)
+    odd = docs.union(spark.createDataFrame([(None, "without an id", "extra")], docs.schema))
+    token_files.write(odd, tokenizer_json, folder, end_id=1, docs_per_shard=4)
     assert token_files.shards(spark, folder).count() > 1
     got = [tuple(r) for r in token_files.read_index(spark, folder).collect()]
     ids = dict(zip([i for i, _ in rows], library_ids(tokenizer_json, [t for _, t in rows]), strict=True))
@@ -78,6 +80,6 @@ def test_token_files_round_trip(spark, scratch, tokenizer_json):
 def test_token_files_of_an_empty_table(spark, scratch, tokenizer_json):
     docs = documents(spark, [(1, "x")]).where("false")
     folder = f"{scratch}/none"
-    token_files.write(token_files.encode(docs, tokenizer_json), docs.select("doc_id"), folder, "<u2")
+    token_files.write(docs, tokenizer_json, folder)
     assert token_files.read_index(spark, folder).count() == 0
     assert bpe.digests(bpe.encode_decode(docs, tokenizer_json)).count() == 0

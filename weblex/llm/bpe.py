@@ -210,9 +210,9 @@ def encode_decode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = Bpe(tokenizer_json)
-        texts = PieceEncoder(bpe.pieces)
+        texts = PieceEncoder(bpe.pieces, max_pieces=600_000)
         for batch in text_slices(batches, "text"):
-            ids = texts(batch["text"].cast(pa.binary()).to_pylist())
+            ids = texts(batch["text"])
             offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), "<i4"))
             yield pa.RecordBatch.from_arrays(

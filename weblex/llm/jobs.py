@@ -36,10 +36,8 @@ URL_RULES = (
 def write_token_files(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Encode all documents into flat id files and describe what the files hold."""
     docs = table(spark, tables_dir, "documents", "doc_id", "text")
-    tokenizer = tokenizer_file(WORD_BPE)
     folder = folder or fresh_path(spark, "token-files")
-    encoded = token_files.encode(docs, tokenizer, end_id=1)
-    token_files.write(encoded, docs.select("doc_id"), folder, token_files.id_type(tokenizer))
+    token_files.write(docs, tokenizer_file(WORD_BPE), folder, end_id=1)
     return token_files.read_index(spark, folder)
 
 

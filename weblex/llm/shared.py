@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from weblex.session import fresh_path
 from weblex.sources.tables import table_path
 
 #: UTF-8 bytes of text that a Python task handles at a time.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 1 << 20
 
 
 def table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
@@ -22,6 +23,14 @@ def table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> Dat
     return spark.read.parquet(table_path(tables_dir, name)).select(*columns)
 
 
+def unused(name: str, docs: DataFrame) -> str:
+    """``name``, with underscores before it until ``docs`` has no such column."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the cluster's shared folder and read back.
 
@@ -68,18 +77,27 @@ class PieceEncoder:
     are cut at ASCII white space alone, so other spaces stay inside a piece.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], max_pieces: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], max_pieces: int = 1_000_000):
         self.encode = encode
         self.max_pieces = max_pieces
-        self.known: dict[bytes, bytes] = {}
-
-    def __call__(self, texts: Iterable[bytes | None]) -> list[bytes]:
-        """For each UTF-8 text (null: empty) its ids, as joined by ``encode``."""
-        pieces = [(t or b"").split() for t in texts]
+        # Spaces at the ends of a text leave an empty piece.
+        self.known: dict[str, bytes] = {"": b""}
+
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        """For each text (null: empty) its ids, as joined by ``encode``."""
+        pieces = pc.ascii_split_whitespace(texts.fill_null(""))
+        coded = pieces.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         if len(self.known) > self.max_pieces:
             self.known = dict(islice(self.known.items(), self.max_pieces // 2))
-        new = list({p for ps in pieces for p in ps if p not in self.known})
-        if new:
-            self.known.update(zip(new, self.encode([p.decode("utf-8") for p in new]), strict=True))
-        find = self.known.__getitem__
-        return [b"".join(map(find, ps)) for ps in pieces]
+        found = list(map(self.known.get, distinct))
+        at = [i for i, ids in enumerate(found) if ids is None]
+        if at:
+            new = distinct[at].tolist()
+            for i, piece, ids in zip(at, new, self.encode(new), strict=True):
+                found[i] = self.known[piece] = ids
+        # Taken in order of the texts, the ids of all pieces lie one after the other.
+        ids = pa.array(found, pa.large_binary()).take(coded.indices)
+        cuts = np.frombuffer(ids.buffers()[1], np.int64)[pieces.offsets.to_numpy()].tolist() if len(ids) else [0] * (len(texts) + 1)
+        data = ids.buffers()[2]
+        return [data[a:b].to_pybytes() if b > a else b"" for a, b in zip(cuts[:-1], cuts[1:], strict=True)]

@@ -22,7 +22,7 @@ import json
 import math
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -48,8 +48,8 @@ def _encoder(tokenizer_json: str) -> PieceEncoder:
 
     def pieces(new: list[str]) -> Iterator[bytes]:
         # One long text for many pieces costs far less than a call for each.
-        for i in range(0, len(new), 2_000):
-            some = new[i:i + 2_000]
+        for i in range(0, len(new), 200):
+            some = new[i:i + 200]
             found = tokenizer.encode("\n".join(some), add_special_tokens=False)
             starts = np.cumsum([0] + [len(p) + 1 for p in some])
             cuts = np.searchsorted([a for a, _ in found.offsets], starts)
@@ -59,23 +59,37 @@ def _encoder(tokenizer_json: str) -> PieceEncoder:
     return PieceEncoder(pieces)
 
 
-def encode(docs: DataFrame, tokenizer_json: str, *, end_id: int | None = None) -> DataFrame:
-    """``doc_id`` and ``ids``: the little-endian token ids of each whole text.
+def shard_bounds(docs: DataFrame, docs_per_shard: int = 10_000) -> list[int]:
+    """Document ids that cut ``docs`` into shards of about ``docs_per_shard`` rows each."""
+    n = max(1, math.ceil(docs.count() / docs_per_shard))
+    if n == 1:
+        return []
+    return sorted(set(docs.agg(F.percentile_approx("doc_id", [i / n for i in range(1, n)], 100 * n)).first()[0] or []))
+
+
+def encode(docs: DataFrame, tokenizer_json: str, *, end_id: int | None = None, bounds: Sequence[int] = ()) -> DataFrame:
+    """``doc_id``, ``ids`` (the little-endian token ids of each whole text) and ``shard``.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A
-    null text is empty.  ``end_id`` is appended to each document.  The
+    null text is empty.  A row without a ``doc_id`` has no place in a data
+    set and is left out.  ``end_id`` is appended to each document.  The
+    shard is the number of ``bounds`` below the document's id.  The
     tokenizer must be one whose tokens never span white space.
     """
+    bounds = np.array(bounds, np.int64)
     dtype = id_type(tokenizer_json)
     end = b"" if end_id is None else np.array([end_id], dtype).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = _encoder(tokenizer_json)
         for batch in text_slices(batches, "text"):
-            ids = [x + end for x in texts(batch["text"].cast(pa.binary()).to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            ids = [x + end for x in texts(batch["text"])]
+            shard = np.searchsorted(bounds, batch["doc_id"].to_numpy()).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(ids, pa.binary()), pa.array(shard)], ["doc_id", "ids", "shard"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary")
+    rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    return rows.mapInArrow(run, "doc_id long, ids binary, shard int")
 
 
 def id_type(tokenizer_json: str) -> str:
@@ -85,22 +99,16 @@ def id_type(tokenizer_json: str) -> str:
     return "<u2" if most < 1 << 16 else "<u4"
 
 
-def write(encoded: DataFrame, doc_ids: DataFrame, folder: str, dtype: str, *, docs_per_shard: int = 10_000) -> None:
-    """Write ``encoded`` (``doc_id``, ``ids``) as a data set in ``folder``.
+def write(docs: DataFrame, tokenizer_json: str, folder: str, *, end_id: int | None = None,
+          docs_per_shard: int = 10_000) -> None:
+    """Encode ``docs`` as :func:`encode` does and write them as a data set in ``folder``.
 
-    ``doc_ids`` is the ``doc_id`` column of the same rows; the bounds of the
-    shards are its quantiles, so finding them does not encode anything.
-    Rows of equal ``doc_id`` are ordered by their ids.  An empty table makes
-    a data set without shards.
+    The bounds of the shards are quantiles of ``doc_id``, so finding them
+    does not encode anything.  Rows of equal ``doc_id`` are ordered by their
+    ids.  An empty table makes a data set without shards.
     """
-    n = max(1, math.ceil(doc_ids.count() / docs_per_shard))
-    cuts = doc_ids.agg(F.percentile_approx("doc_id", [i / n for i in range(1, n)] or [0.5], 100 * n)).first()[0]
-    cuts = sorted(set(cuts or []))
-    # The shard of a row: the number of cuts below its id.
-    shard = F.lit(0)
-    if cuts:
-        above = F.array_position(F.transform(F.lit(cuts), lambda c: c >= F.col("doc_id")), F.lit(True))
-        shard = F.when(above > 0, above - 1).otherwise(len(cuts)).cast("int")
+    bounds = shard_bounds(docs.where("doc_id is not null").select("doc_id"), docs_per_shard)
+    dtype = id_type(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, root = arrow_files(folder)
@@ -124,7 +132,8 @@ def write(encoded: DataFrame, doc_ids: DataFrame, folder: str, dtype: str, *, do
                 "shard": pa.array([at], pa.int32()), "file": [name], "dtype": [dtype],
                 "n_docs": [len(offsets) - 1], "n_ids": [int(offsets[-1])]})
 
-    (encoded.withColumn("shard", shard).repartitionById(len(cuts) + 1, F.col("shard"))
+    encoded = encode(docs, tokenizer_json, end_id=end_id, bounds=bounds)
+    (encoded.repartitionById(len(bounds) + 1, F.col("shard"))
      .sortWithinPartitions("doc_id", "ids").mapInArrow(run, MANIFEST)
      .write.parquet(f"{folder}/manifest"))
 
