@@ -80,12 +80,23 @@ class LanguageModel:
     idf: np.ndarray
     weights: np.ndarray
     temperature: float = 1.0
+    #: Per feature, the largest share of a language's texts that have it.
+    usual: np.ndarray | None = None
+    #: Texts that are less familiar than this are in no language of the model.
+    least_familiar: float = 0.0
 
     def features(self, counts: np.ndarray) -> np.ndarray:
         """Rows of TF-IDF weights of length one (zero without letters)."""
         x = np.log1p(counts.astype(np.float32)) * self.idf
         return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
 
+    def familiarity(self, x: np.ndarray) -> np.ndarray:
+        """How usual the n-grams of rows of features are in a language of the model, 0 to 1.
+
+        Unlike the best probability, this does not depend on the number of languages.
+        """
+        return np.zeros(len(x)) if self.usual is None else x @ self.usual / np.maximum(x.sum(axis=1), 1e-12)
+
     def probabilities(self, x: np.ndarray) -> np.ndarray:
         z = x @ self.weights / self.temperature
         z = np.exp(z - z.max(axis=1, keepdims=True))
@@ -169,9 +180,16 @@ def fit(docs: DataFrame, *, per_language: int = 1000) -> LanguageModel | None:
     held = np.arange(len(rows)) % 5 == 4
     weights = train_ftrl([r for r, h in zip(rows, held, strict=True) if not h], labels[~held], len(languages))
     model = LanguageModel(languages, idf, weights)
+    have = np.zeros((len(languages), FEATURES))
+    for (at, _), label, h in zip(rows, labels, held, strict=True):
+        have[label, at] += not h
+    model.usual = (have / np.maximum(np.bincount(labels[~held], minlength=len(languages)), 1)[:, None]).max(axis=0)
     if held.any():
         logits = np.stack([x @ weights[at] for (at, x), h in zip(rows, held, strict=True) if h])
         model.temperature = calibrate(logits, labels[held])
+        # Half of what the least familiar texts with a label have, but for one in a hundred.
+        seen = [x @ model.usual[at] / x.sum() for (at, x), h in zip(rows, held, strict=True) if h and len(at)]
+        model.least_familiar = float(np.quantile(seen, 0.01) / 2) if seen else 0.0
     return model
 
 
@@ -193,27 +211,34 @@ def calibrate(logits: np.ndarray, labels: np.ndarray) -> float:
     return min(np.geomspace(0.02, 20, 300), key=loss)
 
 
-def predict(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, its calibrated probability.
+NEW_COLUMNS = ("lang_pred", "score", "familiarity")
+
+
+def predict(docs: DataFrame, model: LanguageModel | None, names: Sequence[str] = NEW_COLUMNS) -> DataFrame:
+    """``docs`` with ``lang_pred``, its calibrated probability ``score``, and ``familiarity``.
 
     Only ``text`` is looked at.  Null texts and texts without a letter are
-    ``und`` with score 0, and so is everything if there is no model.  Other
-    columns stay; ones named like the two new ones are replaced.
+    ``und`` with zeros, and so is everything if there is no model.  Other
+    columns stay; ones named like the new ones are replaced.  ``names``
+    gives the new columns other names.
     """
-    docs = docs.drop("lang_pred", "score")
+    docs = docs.drop(*names)
     languages = None if model is None else np.array([*model.languages, UNKNOWN], object)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", SLICE):
-            best, score = np.full(batch.num_rows, -1), np.zeros(batch.num_rows)
+            best, score, familiar = np.full(batch.num_rows, -1), np.zeros(batch.num_rows), np.zeros(batch.num_rows)
             if model is not None:
                 for first, counts in ngram_counts(batch["text"].to_pylist()):
-                    p = model.probabilities(model.features(counts))
+                    x = model.features(counts)
+                    p = model.probabilities(x)
+                    familiar[first:first + len(p)] = model.familiarity(x)
                     some = counts.any(axis=1)
                     best[first:first + len(p)] = np.where(some, p.argmax(axis=1), -1)
                     score[first:first + len(p)] = np.where(some, p.max(axis=1), 0)
             found = [UNKNOWN] * batch.num_rows if languages is None else languages[best]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(found, pa.string()), pa.array(score)], [*batch.schema.names, "lang_pred", "score"])
+                [*batch.columns, pa.array(found, pa.string()), pa.array(score), pa.array(familiar)], [*batch.schema.names, *names])
 
-    return docs.mapInArrow(run, StructType(list(docs.schema)).add("lang_pred", "string").add("score", "double"))
+    schema = StructType(list(docs.schema)).add(names[0], "string").add(names[1], "double").add(names[2], "double")
+    return docs.mapInArrow(run, schema)

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weblex.llm.shared import written
+from weblex.llm.shared import unused, written
 
 #: White space separates words; anything else belongs to one.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -127,6 +127,7 @@ def mixed_documents(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), repeats
     chosen = mix(docs, weights, repeats, seed).where("copies > 0")
     lap = F.col("source_size") / F.col("target")
     times = F.transform(F.sequence(F.lit(0), F.col("copies") - 1), lambda i: F.col("first_finish") + i * lap)
-    chosen = chosen.select(F.col("doc_id").alias("_doc"), times.alias("_times"))
-    rows = docs.join(chosen, F.col("doc_id") == F.col("_doc")).select(*docs.columns, F.explode("_times").alias("_finish"))
-    return rows.orderBy("_finish", "doc_id").select(*docs.columns)
+    doc, finish = unused("doc", docs), unused("finish", docs)
+    chosen = chosen.select(F.col("doc_id").alias(doc), times.alias(finish))
+    rows = docs.join(chosen, F.col("doc_id") == F.col(doc)).select(*docs.columns, F.explode(finish).alias(finish))
+    return rows.orderBy(finish, "doc_id").select(*docs.columns)
