@@ -12,19 +12,22 @@ from pyspark.sql import functions as F
 from weblex.llm import (
     bit_sliced,
     bpe,
+    collocations,
     language_id,
     mixing,
     near_duplicates,
     neighbours,
+    packing,
     personal_data,
     token_files,
     url_filter,
     warc,
+    whitening,
 )
 from weblex.llm.shared import table, tokenizer_file
 from weblex.session import fresh_path
 
-WORD_BPE = "word_bpe_49k.json"
+WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
 URL_RULES = (
     url_filter.Rule("block", "net", "/"),
     url_filter.Rule("allow", "example.net", "/en/"),
@@ -94,3 +97,19 @@ def archive_pages(spark: SparkSession, tables_dir: str, folder: str | None = Non
 def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where personal data stands in every document."""
     return personal_data.summary(personal_data.personal_data(table(spark, tables_dir, "documents", "doc_id", "text")))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector in the sixteen directions of largest variance, with variance 1 in each."""
+    return whitening.by_component(whitening.whiten(table(spark, tables_dir, "embeddings", "vec_id", "embedding")))
+
+
+def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the token ids of all documents lie in training sequences of 2,048."""
+    docs = table(spark, tables_dir, "documents", "doc_id", "text")
+    return packing.checksums(packing.pack(docs, tokenizer_file(BYTE_BPE), end_id=1))
+
+
+def mine_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(table(spark, tables_dir, "documents", "text", "lang"))

@@ -67,25 +67,26 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str, most: int = SLIC
 
 
 class PieceEncoder:
-    """Encodes texts by way of their distinct white-space-separated pieces.
+    """Encodes texts by way of their distinct pieces.
 
-    Right for tokenizers whose tokens never span white space: there the ids
-    of a text are those of its pieces, one after the other.  ``encode``
+    ``split`` cuts texts where no token ever spans the cut, so that the ids
+    of a text are those of its pieces, one after the other.  As it stands,
+    it suits tokenizers whose tokens never span white space.  ``encode``
     turns a list of distinct pieces into the bytes of their ids.  About
     ``max_pieces`` pieces are remembered; beyond that the later half, which
-    holds the rarer ones, is forgotten and encoded again when met.  Pieces
-    are cut at ASCII white space alone, so other spaces stay inside a piece.
+    holds the rarer ones, is forgotten and encoded again when met.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], max_pieces: int = 1_000_000):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], max_pieces: int = 1_000_000,
+                 split: Callable[[pa.Array], pa.ListArray] = pc.ascii_split_whitespace):
+        self.encode, self.split = encode, split
         self.max_pieces = max_pieces
         # Spaces at the ends of a text leave an empty piece.
         self.known: dict[str, bytes] = {"": b""}
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
         """For each text (null: empty) its ids, as joined by ``encode``."""
-        pieces = pc.ascii_split_whitespace(texts.fill_null(""))
+        pieces = self.split(texts.fill_null(""))
         coded = pieces.flatten().dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         if len(self.known) > self.max_pieces:
