@@ -14,6 +14,7 @@ no padding.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -44,8 +45,10 @@ def before_words(texts: pa.Array) -> pa.ListArray:
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
-    cut = np.flatnonzero((data[:-1] == 0x20) & ~(SPACE | WIDE_SPACE)[data[1:]])
-    cuts = np.union1d(cut, offsets)
+    cut = np.zeros(len(data) + 1, bool)
+    cut[:-2] = (data[:-1] == 0x20) & (~(SPACE | WIDE_SPACE))[data[1:]]
+    cut[offsets] = True
+    cuts = np.flatnonzero(cut)
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data.tobytes()))
     return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets).astype(np.int32), pieces)
 
@@ -59,10 +62,26 @@ def _encoder(tokenizer_json: str) -> PieceEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def pieces(new: list[str]) -> Iterator[bytes]:
-        for i in range(0, len(new), 10_000):
-            for found in tokenizer.encode_batch_fast(new[i:i + 10_000], add_special_tokens=False):
-                yield np.array(found.ids, "<u4").tobytes()
+    spaced = np.zeros(tokenizer.get_vocab_size(), bool)
+    for token, i in tokenizer.get_vocab().items():
+        spaced[i] = token.startswith("Ġ")  # which stands for a space
+    ordinary = re.compile(r" [^\s<]+").fullmatch
+
+    def pieces(new: list[str]) -> list[bytes]:
+        out = [b""] * len(new)
+        plain = [i for i, piece in enumerate(new) if ordinary(piece)]
+        # Many pieces of one space and a word are one text: each begins where a token has a space.
+        for k in range(0, len(plain), 200):
+            some = plain[k:k + 200]
+            ids = np.array(tokenizer.encode("".join([new[i] for i in some]), add_special_tokens=False).ids, "<u4")
+            cuts = (4 * np.append(np.flatnonzero(spaced[ids]), len(ids))).tolist()
+            data = ids.tobytes()
+            for i, a, b in zip(some, cuts[:-1], cuts[1:], strict=True):
+                out[i] = data[a:b]
+        others = sorted(set(range(len(new))).difference(plain))
+        for i, found in zip(others, tokenizer.encode_batch_fast([new[i] for i in others], add_special_tokens=False), strict=True):
+            out[i] = np.array(found.ids, "<u4").tobytes()
+        return out
 
     return PieceEncoder(pieces, split=before_words)
 
