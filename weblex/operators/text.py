@@ -36,9 +36,9 @@ def _count(df: DataFrame, *keys: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def word_count(df: DataFrame) -> DataFrame:
-    """Case-sensitive word frequencies: ``word, cnt``."""
-    return _count(words(df), "word")
+def word_count(df: DataFrame, lower: bool = False) -> DataFrame:
+    """Word frequencies, case-sensitive or of lower-cased words: ``word, cnt``."""
+    return _count(words(df, lower=lower), "word")
 
 
 def long_word_count(df: DataFrame, min_length: int = 4) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weblex.operators import documents as docs
+from weblex.operators import load_lag
 from weblex.operators.logs import parsed_requests as parse_requests
 from weblex.operators.logs import rejected_lines
 from weblex.session import fresh_path
@@ -109,7 +110,7 @@ def upsert_requests_table(spark: SparkSession, tables_dir: str,
                           table_dir: str | None = None) -> DataFrame:
     """Merge parsed requests into a table keyed by ``line_id`` (idempotent).
 
-    Replays and reruns never duplicate: the merge replaces existing keys.
+    Replays and reruns never duplicate: the merge only adds rows of new keys.
     Rejected rows go to ``_rejected`` beside the table's versions.
     """
     root = table_dir or fresh_path(spark, "requests_table")
@@ -119,3 +120,8 @@ def upsert_requests_table(spark: SparkSession, tables_dir: str,
     table.merge(updates)
     rejected_lines(log, ("parse",)).write.mode("append").parquet(f"{root}/{REJECTED}")
     return table.read()
+
+
+def load_lag_by_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each stored document, the log line it came from and how long it took to be loaded."""
+    return load_lag.load_lag_by_document(read_table(spark, tables_dir, "request_json"), _log(spark, tables_dir, "line_id", "received_at"))

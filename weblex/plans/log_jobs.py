@@ -12,10 +12,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblex.operators import logs, requests, sketches, visits
+from weblex.operators import logs, networks, requests, sketches, uri_templates, visits
 from weblex.session import fresh_path
 from weblex.sources.reports import read_bucketed_counts, read_counts, write_bucketed_counts, write_counts
-from weblex.sources.tables import read_table
+from weblex.sources.tables import read_table, stored
 
 REJECTED = "_rejected"
 QUARANTINE = "_quarantine"
@@ -288,3 +288,14 @@ def write_reports(spark: SparkSession, log: DataFrame, out: str, *, strict: bool
     write_bucketed_counts(reduce(DataFrame.union, reports), out, "report", "key")
     write_rejected(log, f"{out}/{REJECTED}", jobs)
     return read_counts(spark, out, "key").select("report", "key", "cnt")
+
+
+def heavy_networks(spark: SparkSession, tables_dir: str, share: str = "1/100") -> DataFrame:
+    """IPv4 networks of any size with at least ``share`` of all requests beyond their heavy parts."""
+    return networks.heavy_networks(logs.ip_count(_log(spark, tables_dir)), share)
+
+
+def uri_template_counts(spark: SparkSession, tables_dir: str, most: int = 50) -> DataFrame:
+    """Requests for each kind of page, where a varying part of the URI counts as one."""
+    typed = requests.typed_requests(_log(spark, tables_dir, "line_id")).select("request.uri")
+    return uri_templates.uri_templates(typed, lambda df: stored(df, "uri-templates"), most)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weblex.operators import sketches, text
+from weblex.operators import search, sketches, spelling, text
 from weblex.session import fresh_path
 from weblex.sources.reports import read_counts, write_counts
 from weblex.sources.tables import read_table
@@ -151,3 +151,16 @@ def inverted_word_index(spark: SparkSession, tables_dir: str, out_dir: str | Non
 def similar_works(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """For each work, the ``k`` works most like it in vocabulary, ties kept."""
     return text.similar_works(_corpus(spark, tables_dir, "work"), k)
+
+
+def vocabulary_spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For vocabulary entries that never occur, the corpus words they may be a misspelling of."""
+    counts = text.word_count(_corpus(spark, tables_dir), lower=True)
+    misses = _vocabulary(spark, tables_dir).join(counts, "word", "left_anti")
+    return spelling.spelling_suggestions(misses, counts)
+
+
+def ranked_line_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten corpus lines that fit each vocabulary entry of several words best."""
+    queries = search.phrase_queries(read_table(spark, tables_dir, "vocabulary", ["entry"]))
+    return search.ranked_line_search(_corpus(spark, tables_dir, "line_id"), queries)

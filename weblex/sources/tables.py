@@ -16,6 +16,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weblex.session import fresh_path
+
 TABLE_COLUMNS = {
     "access_log": ("line_id", "file_name", "line_no", "received_at", "line"),
     "corpus_lines": ("line_id", "work", "line_no", "line"),
@@ -42,3 +44,10 @@ def read_table(
 def table_schema(spark: SparkSession, tables_dir: str, name: str):
     """The schema of a table (used to declare streaming sources)."""
     return spark.read.parquet(table_path(tables_dir, name)).schema
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the cluster's shared folder and read back, which cuts its lineage."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -20,6 +20,7 @@ from weblex.session import fresh_path
 from weblex.sources import fs
 from weblex.sources.document_store import DEFAULT_BATCH_SIZE
 from weblex.sources.tables import table_path
+from weblex.streaming.session_stream import current_sessions, session_changes
 from weblex.streaming.sinks import latest_counts, run_counts, run_rows
 from weblex.streaming.sources import read_stream
 
@@ -237,3 +238,19 @@ def resumable_monthly_load(spark: SparkSession, tables_dir: str, out_dir: str |
     """
     return _stream_load(spark, tables_dir, out_dir, source, max_files_per_trigger,
                         "resumable_monthly_load", True, batch_size)
+
+
+def streaming_client_sessions(spark: SparkSession, tables_dir: str, out_dir: str | None = None, *,
+                              source: str | None = None, max_files_per_trigger: int | None = None,
+                              gap_minutes: int = 30, lateness: str = "60 days") -> DataFrame:
+    """Client sessions split at gaps over ``gap_minutes``, kept current as log rows arrive.
+
+    Replays count once.  Requests may arrive in any order, up to
+    ``lateness`` behind the latest one; then their session is closed.  All
+    changes stay in ``changes`` under the output folder.
+    """
+    base = out_dir or fresh_path(spark, "streaming_client_sessions")
+    stream = _source(spark, tables_dir, source, max_files_per_trigger)
+    timed = logs.timed_requests(stream.select("line_id", "line")).select("line_id", "ip", "instant").dropDuplicates(["line_id"])
+    run_rows(session_changes(timed, gap_minutes, lateness), f"{base}/changes", f"{base}/_checkpoint/changes").awaitTermination()
+    return current_sessions(spark.read.parquet(f"{base}/changes"))
