@@ -292,7 +292,7 @@ def write_reports(spark: SparkSession, log: DataFrame, out: str, *, strict: bool
 
 def heavy_networks(spark: SparkSession, tables_dir: str, share: str = "1/100") -> DataFrame:
     """IPv4 networks of any size with at least ``share`` of all requests beyond their heavy parts."""
-    return networks.heavy_networks(logs.ip_count(_log(spark, tables_dir)), share)
+    return networks.heavy_networks(stored(logs.ip_count(_log(spark, tables_dir)), "ip-counts"), share)
 
 
 def uri_template_counts(spark: SparkSession, tables_dir: str, most: int = 50) -> DataFrame:

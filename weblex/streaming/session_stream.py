@@ -71,42 +71,49 @@ class Sessions(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.open = handle.getListState("open", "start bigint, end bigint, requests bigint")
-        self.steps = handle.getValueState("steps", "step bigint")
+        self.open = handle.getValueState("open", "step bigint, starts array<bigint>, ends array<bigint>, requests array<bigint>")
+
+    def read(self) -> tuple[int, list[tuple[int, int, int]]]:
+        step, *sessions = self.open.get() or (0, [], [], [])
+        return step, list(zip(*sessions, strict=True))
+
+    def write(self, step: int, sessions: list[tuple[int, int, int]]) -> None:
+        """Keep the open sessions, and be called when the first of them may be over."""
+        if sessions:
+            self.open.update((step, *(list(c) for c in zip(*sessions, strict=True))))
+            self.handle.registerTimer((min(end for _, end, _ in sessions) + self.gap) // 1000 + 1)
+        else:
+            self.open.clear()
 
     def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
-        old = {s[0]: tuple(s) for s in self.open.get()}
-        new = sorted([*old.values(), *((r.first_us, r.last_us, r.requests) for r in rows)])
-        joined = [new[0]]
+        step, before = self.read()
+        new = sorted([*before, *((r.first_us, r.last_us, r.requests) for r in rows)])
+        sessions = [new[0]]
         for start, end, requests in new[1:]:
-            first, last, so_far = joined[-1]
+            first, last, so_far = sessions[-1]
             if start - last <= self.gap:
-                joined[-1] = (first, max(last, end), so_far + requests)
+                sessions[-1] = (first, max(last, end), so_far + requests)
             else:
-                joined.append((start, end, requests))
-        self.open.put(joined)
-        current = {s[0]: s for s in joined}
-        changed = [s for start, s in current.items() if old.get(start) != s]
-        for _, end, _ in changed:
-            self.handle.registerTimer((end + self.gap) // 1000 + 1)
-        gone = [(start, start, 0) for start in sorted(old.keys() - current.keys())]
-        yield from self.changes(key[0], gone + changed, False)
+                sessions.append((start, end, requests))
+        starts = {s[0] for s in sessions}
+        changed = [(start, start, 0) for start, _, _ in before if start not in starts] + sorted(set(sessions).difference(before))
+        self.write(step + len(changed), sessions)
+        yield from changes(key[0], step, changed, False)
 
     def handleExpiredTimer(self, key: Any, timerValues: Any, expiredTimerInfo: Any) -> Iterator[Row]:
-        now = expiredTimerInfo.getExpiryTimeInMs() * 1000
-        sessions = [tuple(s) for s in self.open.get()]
-        left = [s for s in sessions if s[1] + self.gap >= now]
-        if left:
-            self.open.put(left)
-        else:
-            self.open.clear()
-        yield from self.changes(key[0], [s for s in sessions if s[1] + self.gap < now], True)
-
-    def changes(self, ip: str, sessions: list[tuple[int, int, int]], closed: bool) -> Iterator[Row]:
-        step = self.steps.get()[0] if self.steps.exists() else 0
-        for step, (start, end, requests) in enumerate(sessions, step + 1):
-            yield Row(ip=ip, session_start=start, session_end=end, requests=requests, closed=closed, step=step)
-        self.steps.update((step,))
+        step, sessions = self.read()
+        now = 1000 * timerValues.getCurrentWatermarkInMs()
+        over = [s for s in sessions if s[1] + self.gap < now]
+        if over:
+            self.write(step + len(over), [s for s in sessions if s[1] + self.gap >= now])
+        elif sessions:
+            self.write(step, sessions)
+        yield from changes(key[0], step, over, True)
 
     def close(self) -> None:
         pass
+
+
+def changes(ip: str, step: int, sessions: list[tuple[int, int, int]], closed: bool) -> Iterator[Row]:
+    for step, (start, end, requests) in enumerate(sessions, step + 1):
+        yield Row(ip=ip, session_start=start, session_end=end, requests=requests, closed=closed, step=step)
