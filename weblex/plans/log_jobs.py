@@ -7,13 +7,15 @@ ignored by readers of the report) instead of failing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblex.operators import logs, networks, requests, sketches, uri_templates, visits
+from weblex.operators import logs, networks, pages, requests, sketches, traffic, uri_templates, visits
 from weblex.session import fresh_path
+from weblex.sources.keyed_table import KeyedTable
 from weblex.sources.reports import read_bucketed_counts, read_counts, write_bucketed_counts, write_counts
 from weblex.sources.tables import read_table, stored
 
@@ -299,3 +301,38 @@ def uri_template_counts(spark: SparkSession, tables_dir: str, most: int = 50) ->
     """Requests for each kind of page, where a varying part of the URI counts as one."""
     typed = requests.typed_requests(_log(spark, tables_dir, "line_id")).select("request.uri")
     return uri_templates.uri_templates(typed, lambda df: stored(df, "uri-templates"), most)
+
+
+def frequent_request_paths(spark: SparkSession, tables_dir: str, share: str = "1/1000") -> DataFrame:
+    """Sequences of pages that at least ``share`` of all visits with several pages hold."""
+    typed = requests.typed_requests(_log(spark, tables_dir, "line_id")).select("line_id", "request.client", "request.requested_at", "request.uri")
+    asked = typed.select("line_id", "client", "requested_at", pages.page_of(F.col("uri")).alias("page")).where("page is not null")
+    steps = stored(pages.page_steps(stored(asked, "page-requests")), "page-steps")
+    return pages.frequent_paths(steps, lambda df: stored(df, "request-paths"), share)
+
+
+def referer_page_rank(spark: SparkSession, tables_dir: str, hosts: Sequence[str] | None = None) -> DataFrame:
+    """Pages ranked by the links that visitors follow, from the site's own ``hosts`` if given."""
+    typed = requests.typed_requests(_log(spark, tables_dir, "line_id")).select("request.uri", "request.referer")
+    return pages.page_rank(pages.page_links(typed, hosts), lambda df: stored(df, "page-rank"))
+
+
+def hourly_traffic_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours with far more or fewer requests than the same hour of the weeks around."""
+    return traffic.traffic_anomalies(stored(traffic.requests_by_hour(_log(spark, tables_dir, "line_id")), "hourly-requests"))
+
+
+def traffic_rollup(spark: SparkSession, tables_dir: str, out_dir: str | None = None, *, load: str = "first") -> DataFrame:
+    """Add the log to the traffic summary in ``out_dir``; return the summary of all loads with subtotals."""
+    return add_traffic(spark, _log(spark, tables_dir), out_dir or fresh_path(spark, "traffic"), load)
+
+
+def add_traffic(spark: SparkSession, log: DataFrame, out: str, load: str) -> DataFrame:
+    """Add ``log`` to the summary in ``out`` as ``load``, and return the rollup of all loads.
+
+    Earlier lines are not read again.  A load that failed can be repeated
+    under its name; one that is complete adds nothing the second time.
+    """
+    summary = KeyedTable(spark, out, ["load", "month", "status", "category"])
+    summary.merge(traffic.traffic_groups(log).withColumn("load", F.lit(load)))
+    return traffic.traffic_rollup(summary.read())
