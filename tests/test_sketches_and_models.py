@@ -98,3 +98,10 @@ def test_traffic_clusters_separate_hour_profiles(spark):
     assert len(evening) == 1
     crawler = [got[f"10.9.0.{c}"] for c in range(0, 60, 2)]
     assert sum(c not in evening for c in crawler) >= 25
+
+
+def test_an_empty_client_counts_as_one(spark):
+    """A line that begins with a space has an empty client."""
+    lines = [(i, f"{client} - - [01/Jan/2024:00:00:00 +0000] x") for i, client in enumerate(["", "", "a"])]
+    got = sketches.approx_distinct_clients_per_month(spark.createDataFrame(lines, "line_id bigint, line string")).collect()
+    assert [tuple(r) for r in got] == [(1, 2.0)]

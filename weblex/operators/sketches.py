@@ -24,8 +24,16 @@ WORDS_LG_K = 16
 CLIENTS_LG_K = 14
 
 
+def distinct_sketch(text: F.Column, lg_k: int) -> F.Column:
+    """A sketch of the distinct values of ``text``, '' included.
+
+    Sketches ignore empty text, so each value gets a letter in front.
+    """
+    return F.hll_sketch_agg(F.concat(F.lit("v"), text), lg_k)
+
+
 def _approx_distinct(col: str, lg_k: int) -> F.Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+    return F.hll_sketch_estimate(distinct_sketch(F.col(col), lg_k)).cast("double")
 
 
 def approx_distinct_word_count(df: DataFrame, lg_k: int = WORDS_LG_K) -> DataFrame:

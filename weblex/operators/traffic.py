@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weblex.functions import image_category, month_of_year, status_field
 from weblex.operators.logs import LINE, timed_requests
-from weblex.operators.sketches import CLIENTS_LG_K
+from weblex.operators.sketches import CLIENTS_LG_K, distinct_sketch
 
 WEEK = 7 * 24
 
@@ -52,11 +52,10 @@ def traffic_groups(log: DataFrame) -> DataFrame:
     Lines without a month, a status or a requested target are left out.  Such
     rows of several loads add up (see :func:`traffic_rollup`).
     """
-    # The letter in front matters: sketches ignore empty text, and a client can be empty.
-    client = F.concat(F.lit("c"), F.substring_index(LINE, " ", 1))
+    client = F.substring_index(LINE, " ", 1)
     rows = log.select(month_of_year(LINE).alias("month"), status_field(LINE).alias("status"), image_category(LINE).alias("category"), client.alias("client"))
     return rows.dropna().groupBy("month", "status", "category").agg(
-        F.count("*").alias("requests"), F.hll_sketch_agg("client", CLIENTS_LG_K).alias("clients"))
+        F.count("*").alias("requests"), distinct_sketch(F.col("client"), CLIENTS_LG_K).alias("clients"))
 
 
 def traffic_rollup(groups: DataFrame) -> DataFrame:
