@@ -54,16 +54,21 @@ def cut_lines(df: DataFrame, *keep: str) -> DataFrame:
 # ---------------------------------------------------------------- clients
 
 
+def ipv4_client(line: Column) -> Column:
+    """The dotted-quad client of a trimmed line with over three fields, else ''; null for a null line."""
+    # Between the control characters at both ends: the address, two fields,
+    # a third space, and anything that isn't a control character after it.
+    request = r"(?s)\A[\x00-\x20]*+([0-9]++\.[0-9]++\.[0-9]++\.[0-9]++) [^ ]*+ [^ ]*+ [\x00-\x20]*+[^\x00-\x20]"
+    return F.regexp_extract(line, request, 1)
+
+
 def filter_ipv4_requests(df: DataFrame) -> DataFrame:
     """Rows whose trimmed line has over three fields and a dotted-quad client.
 
     Adds ``ip``.  Only the shape is checked: ``999.1.1.1`` passes, host
     names and IPv6 addresses do not.
     """
-    # Between the control characters at both ends: the address, two fields,
-    # a third space, and anything that isn't a control character after it.
-    request = r"(?s)\A[\x00-\x20]*+([0-9]++\.[0-9]++\.[0-9]++\.[0-9]++) [^ ]*+ [^ ]*+ [\x00-\x20]*+[^\x00-\x20]"
-    return df.withColumn("ip", F.regexp_extract(F.col(LINE), request, 1)).filter(F.col("ip") != "")
+    return df.withColumn("ip", ipv4_client(F.col(LINE))).filter(F.col("ip") != "")
 
 
 def ip_count(df: DataFrame) -> DataFrame:
@@ -341,6 +346,31 @@ def referer_domain_count(df: DataFrame) -> DataFrame:
     return _count(df.select(host.alias("domain")).filter(F.col("domain") != ""), "domain")
 
 
+# ---------------------------------------------------------------- all reports
+
+
+def all_counts(df: DataFrame, code: str = "200") -> DataFrame:
+    """Every count report of the log in one pass: ``report, key, cnt``.
+
+    Each line gives a row for each report that it counts in, and these are
+    counted together.  The reports are ``ip``, ``status`` (lines with
+    ``code`` by the classic rule), ``status_field``, ``image`` (always three
+    rows), ``month_01`` ... ``month_12`` and ``hour_00`` ... ``hour_23``.
+    """
+    line, time = F.col(LINE), F.get("fields", F.lit(3))
+    keys = cut_lines(df, LINE).select(
+        ipv4_client(line).alias("ip"), status_token(line).alias("status"), status_field(line).alias("status_field"), image_category(line).alias("image"),
+        F.when(F.size("fields") >= 4, F.get("fields", F.lit(0))).alias("client"), month_in(time).alias("month"), hour_in(time).alias("hour"))
+    entries = [(F.lit("ip"), F.nullif(F.col("ip"), F.lit(""))), (F.lit("status"), F.when(F.col("status") == code, F.lit(code))),
+               (F.lit("status_field"), F.col("status_field")), (F.lit("image"), F.col("image")),
+               (F.format_string("month_%02d", "month"), F.when(F.col("month").isNotNull(), F.col("client"))),
+               (F.format_string("hour_%02d", "hour"), F.when(F.col("hour").isNotNull(), F.col("client")))]
+    each = F.explode(F.array(*[F.struct(report.alias("report"), key.alias("key")) for report, key in entries]))
+    counted = keys.select(each.alias("entry")).select("entry.*", F.lit(1).alias("n")).where("key is not null")
+    always = df.sparkSession.createDataFrame([("image", c, 0) for c in IMAGE_CATEGORIES], "report string, key string, n int")
+    return counted.union(always).groupBy("report", "key").agg(F.sum("n").alias("cnt"))
+
+
 # ---------------------------------------------------------------- rejected lines
 
 LOG_JOBS = ("status", "month", "hour", "parse")

@@ -8,9 +8,8 @@ ignored by readers of the report) instead of failing.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weblex.operators import logs, networks, pages, requests, sketches, traffic, uri_templates, visits
@@ -279,15 +278,7 @@ def write_reports(spark: SparkSession, log: DataFrame, out: str, *, strict: bool
     if strict and (bad := logs.rejected_lines(log, jobs).first()):
         raise ValueError(f"the {bad['job']} report can't use line {bad['line_id']}: {bad['reason']}: {bad['line']!r}")
 
-    def of(name: Column, counts: DataFrame, key: str) -> DataFrame:
-        return counts.select(name.alias("report"), F.col(key).alias("key"), "cnt")
-
-    reports = [
-        of(F.lit("ip"), logs.ip_count(log), "ip"), of(F.lit("status"), logs.status_count(log), "status"),
-        of(F.lit("status_field"), logs.status_field_count(log), "status"), of(F.lit("image"), logs.image_request_count(log), "category"),
-        of(F.format_string("month_%02d", "month"), logs.ip_count_by_month(log), "ip"),
-        of(F.format_string("hour_%02d", "hour"), logs.ip_count_by_hour(log), "ip")]
-    write_bucketed_counts(reduce(DataFrame.union, reports), out, "report", "key")
+    write_bucketed_counts(logs.all_counts(log), out, "report", "key")
     write_rejected(log, f"{out}/{REJECTED}", jobs)
     return read_counts(spark, out, "key").select("report", "key", "cnt")
 
