@@ -10,7 +10,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from weblex.operators import text, visits
+from tests.conftest import rows_of
+from weblex.operators import similarity, text, visits
 from weblex.operators.requests import typed_requests
 from weblex.plans import log_jobs
 
@@ -113,3 +114,17 @@ def test_phrases_index_and_similar_works(spark):
         near |= {(a, b): (pytest.approx(s), 1 + sum(o > s + 1e-12 for o in dots.values())) for b, s in dots.items() if s > 0}
     near = {k: v for k, v in near.items() if v[1] <= 3}
     assert near and {(r.work, r.other_work): (r.similarity, r.rnk) for r in text.similar_works(df, 3).collect()} == near
+
+
+def test_similar_works_in_many_blocks(spark, monkeypatch):
+    """Works in several blocks find the same neighbours as in one, in either direction and with ties."""
+    rng = random.Random(5)
+    rows = [(f"w{w:02}", " ".join(["all", *(f"x{x}" for x in range(40) if rng.random() < 0.9)])) for w in range(60)]
+    df = spark.createDataFrame([*rows, ("w98", rows[0][1]), ("w99", rows[0][1])], "work string, line string").repartition(3)
+    one = rows_of(text.similar_works(df, 3))
+    assert [r[1:] for r in one if r[0] == "w00"][-2:] == [("w98", 1.0, 1), ("w99", 1.0, 1)]
+    monkeypatch.setattr(similarity, "BLOCK", 8)
+    stored = []
+    many = text.similar_works(df, 3, lambda part: stored.append(part) or part)
+    assert rows_of(many) == one
+    assert sorted(r["count"] for r in stored[1].groupBy("block").count().collect()) == [6] + 7 * [8]

@@ -9,11 +9,14 @@ pre-summed row, never as a third of the table in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weblex.functions import CONTROL_CHARS, strip_controls, tokens
 from weblex.operators.ranking import top_k_with_ties
+from weblex.operators.similarity import nearest_works, numbered_works
 
 LINE = "line"
 
@@ -221,23 +224,16 @@ def inverted_word_index(df: DataFrame) -> DataFrame:
         F.sum("cnt").alias("cnt"), F.sort_array(F.collect_list("line_no")).alias("line_nos"))
 
 
-def similar_works(df: DataFrame, k: int = 5) -> DataFrame:
+def similar_works(df: DataFrame, k: int = 5, store: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
     """Per work the ``k`` works nearest in vocabulary: ``work, other_work, similarity, rnk``.
 
     The similarity is the cosine of the works' tf-idf weights.  Words of all
-    works weigh nothing and are left out before works are paired by the words
-    that they share; each pair is summed once, for both ways.
-    Similarities that differ by rounding alone share a rank.
+    works weigh nothing and are left out.  All pairs of works are compared,
+    see :mod:`weblex.operators.similarity`.  Similarities that differ by
+    rounding alone share a rank.  ``store`` keeps rows that are read several
+    times.
     """
-    weights = _tfidf(df).filter(F.col("score") > 0)
-    length = weights.groupBy("work").agg(F.sqrt(F.sum(F.col("score") * F.col("score"))).alias("length"))
-    a = weights.select("word", "work", F.col("score").alias("a"))
-    b = weights.select("word", F.col("work").alias("other_work"), F.col("score").alias("b"))
-    pairs = a.join(b, "word").filter("work < other_work").groupBy("work", "other_work").agg(F.sum(F.col("a") * F.col("b")).alias("dot"))
-    pairs = (pairs.join(length, "work").withColumnRenamed("length", "l1")
-             .join(length.withColumnRenamed("work", "other_work"), "other_work")
-             .withColumn("similarity", F.col("dot") / (F.col("l1") * F.col("length"))))
-    ways = pairs.select(F.explode(F.array(F.struct("work", "other_work"), F.struct(
-        F.col("other_work").alias("work"), F.col("work").alias("other_work")))).alias("p"), "similarity")
-    ranked = ways.select("p.*", "similarity", F.round("similarity", 12).alias("_rounded"))
+    weights = store(_tfidf(df).filter(F.col("score") > 0))
+    near = nearest_works(weights, store(numbered_works(weights)), k)
+    ranked = near.withColumn("_rounded", F.round("similarity", 12))
     return top_k_with_ties(ranked, k, "_rounded", partition_by=["work"]).drop("_rounded")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weblex.operators import search, sketches, spelling, text
 from weblex.session import fresh_path
 from weblex.sources.reports import read_counts, write_counts
-from weblex.sources.tables import read_table
+from weblex.sources.tables import read_table, stored
 
 
 def _corpus(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
@@ -150,7 +150,7 @@ def inverted_word_index(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def similar_works(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """For each work, the ``k`` works most like it in vocabulary, ties kept."""
-    return text.similar_works(_corpus(spark, tables_dir, "work"), k)
+    return text.similar_works(_corpus(spark, tables_dir, "work"), k, lambda df: stored(df, "similar-works"))
 
 
 def vocabulary_spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
