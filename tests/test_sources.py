@@ -95,3 +95,16 @@ def test_sequence_export_is_unquoted_and_untrimmed(spark, scratch):
     out = os.path.join(scratch, "out")
     sequence_file_to_text(spark, seq, out)
     assert sorted(report_lines(out)) == sorted(['0\t a "q"\tb ', "10\t"])
+
+
+def test_archive_is_read_back_by_way_of_compressed_copies(spark, scratch):
+    """What is written only to be read again takes less room than the text itself."""
+    src, dst = os.path.join(scratch, "t.txt"), os.path.join(scratch, "seq")
+    lines = [f"line {n} é" for n in range(20_000)]
+    with open(src, "w", encoding="utf-8", newline="") as f:
+        f.write("\n".join(lines))
+    text_to_sequence_file(spark, src, dst)
+    back = read_sequence_file(spark, dst)
+    assert [r.line for r in back.orderBy("offset").collect()] == lines
+    copies = [f.removeprefix("file://") for f in back.inputFiles()]
+    assert sum(map(os.path.getsize, copies)) < os.path.getsize(src)

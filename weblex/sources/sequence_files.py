@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weblex.session import fresh_path
 from weblex.sources.text_files import (
     LONG_WRITABLE,
+    SNAPPY,
     TEXT,
     TEXT_INPUT_FORMAT,
     hadoop_io,
@@ -25,7 +26,7 @@ from weblex.sources.text_files import (
 SEQUENCE_OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
 SEQUENCE_INPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat"
 CODECS = {
-    "snappy": "org.apache.hadoop.io.compress.SnappyCodec",
+    "snappy": SNAPPY,
     "gzip": "org.apache.hadoop.io.compress.GzipCodec",
     "deflate": "org.apache.hadoop.io.compress.DefaultCodec",
 }
@@ -67,7 +68,7 @@ def read_sequence_file(spark: SparkSession, path: str) -> DataFrame:
     They are exported as text first, so no record passes through Python.
     """
     out = fresh_path(spark, "archive-lines")
-    sequence_file_to_text(spark, path, out)
+    write_offset_lines(spark, path, out, SEQUENCE_INPUT_FORMAT, compress=True)
     return read_offset_lines(spark, out)
 
 

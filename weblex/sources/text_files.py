@@ -16,6 +16,7 @@ TEXT_INPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.input.TextInputFormat"
 TEXT_OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.TextOutputFormat"
 LONG_WRITABLE = "org.apache.hadoop.io.LongWritable"
 TEXT = "org.apache.hadoop.io.Text"
+SNAPPY = "org.apache.hadoop.io.compress.SnappyCodec"
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -37,10 +38,15 @@ def hadoop_io(spark: SparkSession) -> tuple:
     return sc._jsc, conf, cls
 
 
-def write_offset_lines(spark: SparkSession, src: str, dst: str, input_format: str = TEXT_INPUT_FORMAT) -> None:
-    """Write records of ``(offset, line)`` as ``offset<TAB>line`` text, inside the JVM."""
+def write_offset_lines(spark: SparkSession, src: str, dst: str, input_format: str = TEXT_INPUT_FORMAT, *, compress: bool = False) -> None:
+    """Write records of ``(offset, line)`` as ``offset<TAB>line`` text, inside the JVM.
+
+    ``compress`` makes Snappy files, a third of the size, for text that only
+    :func:`read_offset_lines` reads.
+    """
     jsc, conf, cls = hadoop_io(spark)
-    conf.set("mapreduce.output.fileoutputformat.compress", "false")
+    conf.set("mapreduce.output.fileoutputformat.compress", str(compress).lower())
+    conf.set("mapreduce.output.fileoutputformat.compress.codec", SNAPPY)
     pairs = jsc.newAPIHadoopFile(src, cls(input_format), cls(LONG_WRITABLE), cls(TEXT), conf)
     pairs.saveAsNewAPIHadoopFile(dst, cls(LONG_WRITABLE), cls(TEXT), cls(TEXT_OUTPUT_FORMAT), conf)
 
@@ -59,7 +65,7 @@ def read_lines_with_offsets(spark: SparkSession, path: str) -> DataFrame:
     them out beside the lines first.  Offsets restart at 0 in every file.
     """
     out = fresh_path(spark, "offset-lines")
-    write_offset_lines(spark, path, out)
+    write_offset_lines(spark, path, out, compress=True)
     return read_offset_lines(spark, out)
 
 
