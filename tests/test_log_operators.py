@@ -9,9 +9,12 @@ rejected instead of failing.
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from weblex.functions import has_two_pieces, image_category, request_target, status_token, word_pieces
 from weblex.operators import logs
 
 R = "REJECT"
@@ -226,3 +229,26 @@ def test_accepted_plus_rejected_is_every_row_of_the_table(spark):
     for job in logs.LOG_JOBS:
         assert logs.accepted_lines(table, job).count() + rejected.get(job, 0) == total
     assert logs.parse_access_log(table).count() + rejected["parse"] == total
+
+
+def test_status_token_and_image_category_follow_the_split_rules(spark):
+    """Read in one step, they give what the pieces of the line and its request target say, for odd lines made up here."""
+    rng = random.Random(8)
+    parts = ['"', '"', " ", " ", "a", "é", "_9", "😀", "/x.JPG", ".gif", "\n", "-", "GET"]
+    lines = [(i, "".join(rng.choices(parts, k=rng.randint(0, 9)))) for i in range(4000)] + [(-1, None)]
+    target = F.lower(request_target("line"))
+    category = F.when(target.endswith(".jpg"), "jpg").when(target.endswith(".gif"), "gif").when(target.isNotNull(), "other")
+    got = spark.createDataFrame(lines, "line_id long, line string").select(
+        "line", status_token("line").alias("token"), F.try_element_at(word_pieces("line"), F.lit(-2)).alias("piece"),
+        (F.size(word_pieces("line")) >= 2).alias("two"), has_two_pieces("line").alias("found"), image_category("line").alias("image"), category.alias("category"))
+    rows = got.collect()
+    assert {r.image for r in rows} == {"jpg", "gif", "other", None}
+    assert [r for r in rows if r.token != r.piece or r.image != r.category or (r.line is not None and r.two != r.found)] == []
+
+
+def test_log_reports_split_no_line_into_words(spark):
+    """Counts and rejected lines look at the end of a line for its status, however long it is."""
+    df = spark.createDataFrame([(1, "a")], "line_id long, line string")
+    for out in (logs.all_counts(df), logs.rejected_lines(df, ("status", "month", "hour"))):
+        plan = out._jdf.queryExecution().optimizedPlan().toString()
+        assert "split(regexp_replace" not in plan

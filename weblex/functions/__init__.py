@@ -11,6 +11,7 @@ from weblex.functions.logfields import (
     date_parts_count,
     field,
     field_count,
+    has_two_pieces,
     hour_in,
     hour_of_day,
     image_category,
@@ -39,6 +40,7 @@ __all__ = [
     "field",
     "field_count",
     "TOKEN_PATTERN",
+    "has_two_pieces",
     "hour_in",
     "hour_of_day",
     "image_category",

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from weblex.functions import (
-    date_parts_count,
     field_count,
+    has_two_pieces,
     hour_in,
     image_category,
     local_date,
@@ -25,13 +25,13 @@ from weblex.functions import (
     month_in,
     month_of_year,
     part,
+    part_count,
     raw_field,
+    raw_part,
     request_instant,
     response_bytes_text,
     status_field,
     status_token,
-    third_date_part,
-    word_pieces,
 )
 from weblex.operators.ranking import top_k_with_ties
 
@@ -363,8 +363,8 @@ def all_counts(df: DataFrame, code: str = "200") -> DataFrame:
         F.when(F.size("fields") >= 4, F.get("fields", F.lit(0))).alias("client"), month_in(time).alias("month"), hour_in(time).alias("hour"))
     entries = [(F.lit("ip"), F.nullif(F.col("ip"), F.lit(""))), (F.lit("status"), F.when(F.col("status") == code, F.lit(code))),
                (F.lit("status_field"), F.col("status_field")), (F.lit("image"), F.col("image")),
-               (F.format_string("month_%02d", "month"), F.when(F.col("month").isNotNull(), F.col("client"))),
-               (F.format_string("hour_%02d", "hour"), F.when(F.col("hour").isNotNull(), F.col("client")))]
+               (F.concat(F.lit("month_"), F.lpad(F.col("month").cast("string"), 2, "0")), F.when(F.col("month").isNotNull(), F.col("client"))),
+               (F.concat(F.lit("hour_"), F.lpad(F.col("hour").cast("string"), 2, "0")), F.when(F.col("hour").isNotNull(), F.col("client")))]
     each = F.explode(F.array(*[F.struct(report.alias("report"), key.alias("key")) for report, key in entries]))
     counted = keys.select(each.alias("entry")).select("entry.*", F.lit(1).alias("n")).where("key is not null")
     always = df.sparkSession.createDataFrame([("image", c, 0) for c in IMAGE_CATEGORIES], "report string, key string, n int")
@@ -376,16 +376,21 @@ def all_counts(df: DataFrame, code: str = "200") -> DataFrame:
 LOG_JOBS = ("status", "month", "hour", "parse")
 
 
-def _reject_reasons(line: Column) -> dict[str, Column]:
-    """Per job, a reason text when the job cannot use the line, else null."""
-    n = field_count(line)
-    parts = date_parts_count(line)
-    third = third_date_part(line)
+def _reject_reasons(line: Column, fields: Column | None = None, time: Column | None = None) -> dict[str, Column]:
+    """Per job, a reason text when the job cannot use the line, else null.
+
+    ``fields`` and ``time`` are the line's number of fields and field 4, if
+    they are at hand.
+    """
+    n = field_count(line) if fields is None else fields
+    time = raw_field(line, 4) if time is None else time
+    parts = part_count(time, "/")
+    third = raw_part(time, "/", 3)
     few = (n >= 1) & (n <= 3)
     null = line.isNull()
     return {
         "status": F.when(null, F.lit("null line")).when(
-            F.size(word_pieces(line)) < 2, F.lit("under two word pieces")),
+            ~has_two_pieces(line), F.lit("under two word pieces")),
         "month": F.when(null, F.lit("null line")).when(few, F.lit("one to three fields")),
         "hour": F.when(null, F.lit("null line"))
         .when(few, F.lit("one to three fields"))
@@ -406,12 +411,15 @@ def rejected_lines(df: DataFrame, jobs: Sequence[str] = LOG_JOBS,
     unknown = set(jobs) - set(LOG_JOBS)
     if unknown:
         raise ValueError(f"unknown log jobs: {sorted(unknown)}")
-    reasons = _reject_reasons(F.col(LINE))
+    # Out of a generator, fields are cut once for all reasons, see cut_lines.
+    cut = F.explode(F.array(F.struct(field_count(F.col(LINE)).alias("fields"), raw_field(F.col(LINE), 4).alias("time"))))
+    reasons = _reject_reasons(F.col(LINE), F.col("_cut.fields"), F.col("_cut.time"))
     entries = F.array(
         *[F.struct(F.lit(j).alias("job"), reasons[j].alias("reason")) for j in jobs]
     )
     return (
-        df.select(*keep, LINE,
+        df.select(*keep, LINE, cut.alias("_cut"))
+        .select(*keep, LINE,
                   F.explode(F.filter(entries, lambda e: e["reason"].isNotNull())).alias("_r"))
         .select(*keep, F.col("_r.job").alias("job"), LINE, F.col("_r.reason").alias("reason"))
     )
