@@ -8,6 +8,7 @@ import random
 from tests.conftest import rows_of
 from weblex.operators.sessions import client_sessions
 from weblex.streaming.log_streams import streaming_client_sessions
+from weblex.streaming.session_stream import changes
 
 SCHEMA = "line_id bigint, line string"
 
@@ -43,3 +44,11 @@ def test_timers_close_sessions_and_drop_what_is_too_late(spark, scratch):
     assert [(r.session_start.hour, r.requests, r.duration_s) for r in got.orderBy("session_start").collect()] == [(10, 2, 600), (15, 2, 600)]
     closed = spark.read.parquet(f"{scratch}/out/changes").where("closed").collect()
     assert [(r.session_start.hour, r.requests) for r in closed] == [(10, 2)]
+
+
+def test_changes_of_a_client_leave_in_one_row():
+    """Many sessions cost one row, and none at all without a change."""
+    sessions = [(10 * i, 10 * i + 5, 2) for i in range(1000)]
+    (row,) = changes("10.0.0.1", 7, sessions, False)
+    assert (row.step, row.starts[-1], row.ends[-1], sum(row.requests)) == (8, 9990, 9995, 2000)
+    assert list(changes("10.0.0.1", 7, [], True)) == []

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-CHANGE = "ip string, session_start bigint, session_end bigint, requests bigint, closed boolean, step bigint"
+CHANGES = "ip string, starts array<bigint>, ends array<bigint>, requests array<bigint>, closed boolean, step bigint"
 
 
 def stretches(requests: DataFrame, gap_minutes: int) -> DataFrame:
@@ -38,15 +38,18 @@ def stretches(requests: DataFrame, gap_minutes: int) -> DataFrame:
 
 
 def session_changes(requests: DataFrame, gap_minutes: int, lateness: str) -> DataFrame:
-    """The rows that :class:`Sessions` emits for a stream of requests (``ip, instant``).
+    """A row for each change that :class:`Sessions` finds in a stream of requests (``ip, instant``).
 
     ``lateness`` is how far the instants of new rows may lie behind the
     latest one; rows behind that are dropped.
     """
     micros = [F.unix_micros(c).alias(f"{c}_us") for c in ("first", "last")]
-    runs = stretches(requests, gap_minutes).withWatermark("last", lateness).select("*", *micros)
-    changes = runs.groupBy("ip").transformWithState(Sessions(gap_minutes), CHANGE, "Append", "EventTime")
-    return changes.withColumns({c: F.timestamp_micros(c) for c in ("session_start", "session_end")})
+    runs = stretches(requests, gap_minutes).withWatermark("last", lateness).select("ip", "last", *micros, "requests")
+    changes = runs.groupBy("ip").transformWithState(Sessions(gap_minutes), CHANGES, "Append", "EventTime")
+    each = changes.select("ip", "closed", "step", F.posexplode(F.arrays_zip("starts", "ends", "requests")).alias("at", "change"))
+    return each.select(
+        "ip", F.timestamp_micros("change.starts").alias("session_start"), F.timestamp_micros("change.ends").alias("session_end"),
+        "change.requests", "closed", (F.col("step") + F.col("at")).alias("step"))
 
 
 def current_sessions(changes: DataFrame) -> DataFrame:
@@ -60,10 +63,12 @@ def current_sessions(changes: DataFrame) -> DataFrame:
 class Sessions(StatefulProcessor):
     """The open sessions of each client, in microseconds.
 
-    Emits a row for each session that has changed: its start names it.  A
-    session that is no more, as it now has an earlier start or is part of
-    another one, comes with 0 requests.  ``closed`` marks its last row.
-    ``step`` numbers the changes of a client, so that the latest can be told.
+    Emits the sessions of a client that have changed, all in one row: making
+    a row for each of them in Python takes longer than the rest of the work.
+    A session's start names it.  One that is no more, as it now has an
+    earlier start or is part of another one, comes with 0 requests.
+    ``closed`` marks the last change of a session.  The changes of a client
+    are numbered from ``step``, so that the latest can be told.
     """
 
     def __init__(self, gap_minutes: int):
@@ -115,5 +120,6 @@ class Sessions(StatefulProcessor):
 
 
 def changes(ip: str, step: int, sessions: list[tuple[int, int, int]], closed: bool) -> Iterator[Row]:
-    for step, (start, end, requests) in enumerate(sessions, step + 1):
-        yield Row(ip=ip, session_start=start, session_end=end, requests=requests, closed=closed, step=step)
+    if sessions:
+        starts, ends, requests = map(list, zip(*sessions, strict=True))
+        yield Row(ip=ip, starts=starts, ends=ends, requests=requests, closed=closed, step=step + 1)
