@@ -7,6 +7,7 @@ rules: leading, doubled and trailing delimiters, empty and blank strings.
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 import re
 
@@ -124,3 +125,30 @@ def test_counts_do_not_depend_on_partitioning(spark, samples):
         a = sorted(map(tuple, op(one).collect()))
         b = sorted(map(tuple, op(many).collect()))
         assert a == b
+
+
+def instant_of(s):
+    f = fields(s)
+    if len(f) < 5 or f[3][4:7] not in MONTHS:
+        return None
+    try:
+        return dt.datetime.strptime(f"{f[3]} {f[4]}", "[%d/%b/%Y:%H:%M:%S %z]").astimezone(dt.timezone.utc).replace(tzinfo=None)
+    except ValueError:
+        return None
+
+
+def test_request_instants(spark):
+    """Found in one pass, the instant is what fields 4 and 5 say, for odd lines made up here."""
+    rng = random.Random(9)
+    stamps = ["[01/Jan/2023:10:00:00", "[31/Dec/2022:23:59:59", "[29/Feb/2023:00:00:00", "[01/jan/2023:10:00:00", "[01/Jan/2023:24:00:00"]
+    parts = ["h", "", "", "é", "\n", *stamps, "+0000]", "-0730]", "+0530]", "+0000]\n", "+0000"]
+    lines = [" ".join(rng.choices(parts, k=rng.randint(0, 8))) for _ in range(8000)] + [None]
+    got = spark.createDataFrame([(s,) for s in lines], "line string").select("line", W.request_instant("line").alias("t")).collect()
+    assert [r for r in got if r.t != (r.line and instant_of(r.line) or None)] == []
+    assert len({r.t for r in got}) > 5
+
+
+def test_request_instants_split_no_line(spark):
+    """Filters on the instant repeat its expression, so it must be cheap."""
+    df = spark.createDataFrame([(1, "a")], "line_id long, line string")
+    assert "split" not in logs.timed_requests(df).select("instant")._jdf.queryExecution().optimizedPlan().toString()

streaming_hourly_request_windows: find the request time in one pass over the line

Symptom: Most CPU time went into working out when each request was made.
Evidence: The stage that parses lines used 62 CPU seconds for 2.3 million lines. The two filters on the request time and the result each repeat its expression, and each repeat split the whole line several times.
Fix: One pattern now finds the date and zone at the line's start. All jobs that use request times share it; results are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1485 -> 736 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 86 -> 21 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6893 -> 3989 s, shuffle 1.79 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 106 -> 33 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1462 -> 931 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 80 -> 29 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -179,9 +179,10 @@ def image_category(line: Column | str) -> Column:
     return F.get(kinds, F.array_position(F.array(F.lit(""), F.lit(".jpg"), F.lit(".gif")), end).cast("int"))
 
 
-_STAMP = r"\A\[[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _DAY = r"\A\[[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:"
-_ZONE = r"\A[+-][0-9]{4}\]\z"
+# Three fields, then '[dd/Mon/yyyy:HH:MM:SS' and '+hhmm]' as fields 4 and 5.
+_STAMP = (r"\A[^ ]*+ [^ ]*+ [^ ]*+ \[([0-9]{2}/(?:" + "|".join(MONTHS)
+          + r")/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\](?: |\z)")
 
 
 def _exact_month(f4: Column) -> Column:
@@ -201,9 +202,8 @@ def request_instant(line: Column | str) -> Column:
 
     The local time must be a real calendar time with the month written
     exactly and the hour 00-23; the instant is the local time minus the
-    zone offset.
+    zone offset.  Both fields are found in one pass over the line's start,
+    since filters on the instant repeat this expression.
     """
-    f4, f5 = raw_field(line, 4), raw_field(line, 5)
-    ok = f4.rlike(_STAMP) & _exact_month(f4) & f5.rlike(_ZONE)
-    stamp = F.concat(F.substring(f4, 2, 20), F.substring(f5, 1, 5))
-    return F.when(ok, F.try_to_timestamp(stamp, F.lit("dd/MMM/yyyy:HH:mm:ssZ")))
+    stamp = F.regexp_extract(_line(line), _STAMP, 1)
+    return F.try_to_timestamp(F.nullif(stamp, F.lit("")), F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
