@@ -128,3 +128,21 @@ def test_load_lags(spark):
         at, i = max(fits, default=(None, None))
         want.add((key, collection, None if at is None else -i, at, None if at is None else int((loaded - at).total_seconds() // 1)))
     assert {tuple(r) for r in got} == want and len(got) == 200
+
+
+def test_load_lags_without_times_or_fields(spark):
+    """A missing time is before all others, and a missing field equals nothing, not even a space; rows made up here."""
+    at = dt.datetime(2024, 3, 1, 12)
+    line = '1.1.1.1 - - [xy +0000] "GET /a HTTP/1.1" 200 5'
+    least = -(1 << 63)
+    log = [(2, None, line), (1, None, line), (4, at, line), (3, at, line), (3, at, line), (least, at + dt.timedelta(days=2), line), (9, at, None), (10, at, "short")]
+    doc = {"ip": "1.1.1.1", "reqTime": "xy", "reqMethod": "GET", "reqURI": "/a"}
+    docs = [("early", at - dt.timedelta(hours=1), doc), ("never", None, doc), ("same", at, doc), ("next day", at + dt.timedelta(days=1, microseconds=1), doc),
+            ("last", at + dt.timedelta(days=3), doc), ("none", at, {}), ("null", at, doc | {"ip": None}), ("space", at, dict.fromkeys(doc, " ")), (None, at, doc)]
+    got = load_lag_by_document(spark.createDataFrame([(i, "c", t, json.dumps(d)) for i, t, d in docs], "object_id string, collection string, loaded_at timestamp, doc string"),
+                               spark.createDataFrame(log, "line_id bigint, received_at timestamp, line string"))
+    assert {r.object_id: (r.line_id, r.received_at, r.lag_s) for r in got.collect()} == {
+        "early": (1, None, None), "never": (1, None, None), "same": (3, at, 0), "next day": (3, at, 86400),
+        "last": (least, at + dt.timedelta(days=2), 86400), "none": (None, None, None), "null": (None, None, None), "space": (None, None, None)}
+    # Documents and the summary of days share one shuffle of all rows.
+    assert "ReusedExchange" in got._jdf.queryExecution().executedPlan().toString()

load_lag_by_document: shuffle log lines and documents once for both uses

Symptom: The query shuffled about eight times as much data as it read.
Evidence: Lines were read twice and grouped by their exact time of arrival, which merged hardly any of 2.3 million lines. The lookup within a day and the summary of days then each shuffled all rows again: 745 MB in all.
Fix: Lines and documents are shuffled once by request and day, and both uses read that shuffle. The latest line is found as a running maximum, so nothing is grouped by time first. Results are unchanged, also for missing times and fields.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 882 -> 689 s, shuffle 7.98 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 0.88 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 436 -> 236 MB; at 6 GB of input CPU 4153 -> 2787 s, shuffle 48.47 -> 20.42 GB, spill 0.00 -> 0.00 GB, read 10.52 -> 5.26 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 537 -> 236 MB; with hot keys, at 1 GB of input CPU 974 -> 601 s, shuffle 7.98 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 0.88 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 436 -> 236 MB.

@@ -21,25 +21,28 @@ def load_lag_by_document(dump: DataFrame, log: DataFrame) -> DataFrame:
     that each document meets the line just before it.  A request may be made
     very often, so each day is ordered for itself; what was received on
     earlier days comes from a summary with one row for each request and day.
+    Both read the same shuffled rows.
     """
     keys = list(REQUEST_FIELDS)
-    lines = parse_access_log(log, keep=("line_id", "received_at")).groupBy(*keys, "received_at").agg(F.min("line_id").alias("line_id"))
-    no_document = F.lit(None).cast("string")
-    line = F.struct("received_at", "line_id")
-    lines = lines.select(*keys, F.col("received_at").alias("at"), line.alias("line"), no_document.alias("object_id"), no_document.alias("collection"))
-    docs = requests_from_json(dump.select("object_id", "collection", "loaded_at", "doc")).select(
-        *keys, F.col("loaded_at").alias("at"), F.lit(None).cast(lines.schema["line"].dataType).alias("line"), "object_id", "collection")
-    events = lines.union(docs).withColumn("day", F.date_trunc("day", "at"))
-
-    days = events.groupBy(*keys, "day").agg(F.max("line").alias("latest"), F.count("object_id").alias("documents"))
+    # The greatest is the latest line, and of those the one with the smallest line_id.
+    line = F.struct("received_at", F.bitwise_not("line_id").alias("not_line_id"))
+    lines = parse_access_log(log, keep=("line_id", "received_at")).select(*keys, F.col("received_at").alias("at"), line.alias("line"))
+    docs = requests_from_json(dump.select("object_id", "collection", "loaded_at", "doc")).where("object_id is not null").select(
+        *keys, F.col("loaded_at").alias("at"), F.struct("object_id", "collection").alias("document"))
+    # No field of a line has a space, so one stands for a missing field.  Without nulls in
+    # the keys, the join below adds no filter that would keep the shuffle from being shared.
+    events = lines.unionByName(docs, allowMissingColumns=True).withColumns(
+        {k: F.coalesce(k, F.lit(" ")) for k in keys} | {"day": F.date_trunc("day", "at")})
+
+    # At the same time, lines come before documents.
+    so_far = Window.partitionBy(*keys, "day").orderBy("at", F.col("document").isNotNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    met = events.withColumn("line", F.max("line").over(so_far))
+    days = met.groupBy(*keys, "day").agg(F.max("line").alias("latest"), F.count("document").alias("documents"))
     before = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = days.withColumn("earlier", F.max("latest").over(before)).where("documents > 0").select(
         *(F.col(k).alias(f"day_{k}") for k in keys), F.col("day").alias("day_day"), "earlier")
-    # At the same time, lines come before documents.
-    so_far = Window.partitionBy(*keys, "day").orderBy("at", F.col("object_id").isNotNull()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    met = events.withColumn("line", F.last("line", ignorenulls=True).over(so_far)).where("object_id is not null")
     same = [met[k] == days[f"day_{k}"] for k in [*keys, "day"]]
-    found = met.join(days, same, "left").select("object_id", "collection", "at", F.coalesce("line", "earlier").alias("line"))
+    found = met.where("document is not null").join(days, same, "left").select("document.*", "at", F.coalesce("line", "earlier").alias("line"))
     lag = F.floor((F.unix_micros("at") - F.unix_micros("line.received_at")) / 1_000_000)
-    return found.select("object_id", "collection", "line.line_id", "line.received_at", lag.alias("lag_s"))
+    return found.select("object_id", "collection", F.bitwise_not("line.not_line_id").alias("line_id"), "line.received_at", lag.alias("lag_s"))
