@@ -22,7 +22,7 @@ _MEMBERS = ", ".join(f"{f}: string" for f in REQUEST_FIELDS)
 
 def monthly_collection(month: Column) -> Column:
     """'LOG_' plus the two-digit month, or null without a month."""
-    return F.when(month.isNotNull(), F.format_string("LOG_%02d", month))
+    return F.concat(F.lit("LOG_"), F.lpad(month.cast("string"), 2, "0"))
 
 
 def request_document(*cols: str) -> Column:
