@@ -77,6 +77,14 @@ def test_quarantine_survives_restart(spark, scratch):
     assert sorted(r.line_id for r in got.collect()) == sorted(r.line_id for r in want.collect())
 
 
+def test_quarantine_counts_fields_up_to_the_seventh(spark):
+    """Leading and doubled spaces count as fields and trailing ones don't; only the start of a line is read."""
+    lines = ["a b c d e f g", "a b c d e f", "a b c d e f   ", "      g", "      ", "", None, "a  b  c  d", "a  b  c ", "a b c d e f  h", "a b c d e f \n"]
+    bad = log_streams._quarantine_rows(spark.createDataFrame([(i, "f", i, x) for i, x in enumerate(lines)], "line_id long, file_name string, line_no long, line string"))
+    assert sorted(r.line_id for r in bad.collect()) == [1, 2, 4, 5, 6, 8]
+    assert "trim" not in bad._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_load_with_restart_is_once_per_line_id(spark, scratch):
     log = read_table(spark, data_dir("sf0.001"), "access_log")
     got = run_twice(log_streams.streaming_load_collection_with_restart, spark, scratch,

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblex.functions import field_count
 from weblex.operators import documents as docs
 from weblex.operators import logs
 from weblex.session import fresh_path
@@ -180,7 +179,8 @@ def streaming_dedup_replays(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def _quarantine_rows(stream: DataFrame) -> DataFrame:
-    bad = F.col("line").isNull() | (field_count("line") < 7)
+    # A seventh field is there if anything but spaces follows the sixth space.
+    bad = F.col("line").isNull() | ~F.col("line").rlike(r"\A(?:[^ ]*+ ){6} *+[^ ]")
     return stream.filter(bad).select("line_id", "file_name", "line_no", "line")
 
 
